@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, gold, reports, silver
+from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, gold, quality, reports, silver
+from strata.sources.bronze import good_rows
 from strata.sources.tables import read_source
 
 
@@ -33,6 +34,10 @@ class Warehouse:
     def bronze(self, table: str) -> DataFrame:
         return self._memo("bronze." + table, lambda: read_source(self.spark, self.source_dir, table))
 
+    def loaded(self, table: str) -> DataFrame:
+        """The source rows the bronze load accepts (no overlong text values)."""
+        return self._memo("loaded." + table, lambda: good_rows(self.bronze(table)))
+
     @property
     def customers(self) -> DataFrame:
         return self._memo("customers", lambda: silver.silver_customers(self.bronze("crm_cust_info"), self.load_ts))
@@ -143,3 +148,101 @@ def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame
 
 def report_sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_sales_monthly(Warehouse(spark, source_dir).fact_sales)
+
+
+# Quality checks
+
+
+def check_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_customer_ids(Warehouse(spark, source_dir).loaded("crm_cust_info"))
+
+
+def check_product_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_product_ids(Warehouse(spark, source_dir).loaded("crm_prd_info"))
+
+
+def check_gold_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return quality.check_gold_keys(w.dim_customers, w.dim_products)
+
+
+def check_lookup_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return quality.check_lookup_duplicates(w.demographics, w.locations, w.categories, w.products)
+
+
+def check_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return quality.check_whitespace(w.customers, w.products, w.loaded("erp_px_cat_g1v2"))
+
+
+def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_product_cost(Warehouse(spark, source_dir).products)
+
+
+def check_product_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return quality.check_product_dates(w.loaded("crm_prd_info"), w.products)
+
+
+def check_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_sales_dates(Warehouse(spark, source_dir).sales)
+
+
+def check_raw_due_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_raw_due_dates(Warehouse(spark, source_dir).loaded("crm_sales_details"))
+
+
+def check_sales_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_sales_amounts(Warehouse(spark, source_dir).sales)
+
+
+def check_birth_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return quality.check_birth_dates(w.demographics, w.as_of)
+
+
+def check_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_star_integrity(Warehouse(spark, source_dir).fact_sales)
+
+
+def orphan_product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return quality.orphan_product_categories(w.products, w.categories)
+
+
+def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return quality.unsold_products(w.products, w.bronze("crm_sales_details"))
+
+
+def orphan_sales_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return quality.orphan_sales_products(w.bronze("crm_sales_details"), w.products)
+
+
+def orphan_sales_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return quality.orphan_sales_customers(w.bronze("crm_sales_details"), w.customers)
+
+
+def orphan_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return quality.orphan_demographics(w.demographics, w.customers)
+
+
+def orphan_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return quality.orphan_locations(w.locations, w.customers)
+
+
+def sales_repair_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.sales_repair_diff(Warehouse(spark, source_dir).bronze("crm_sales_details"))
+
+
+def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_sales_lines(Warehouse(spark, source_dir).bronze("crm_sales_details"))
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quality_report(quality.all_checks(Warehouse(spark, source_dir)))
