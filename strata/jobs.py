@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, gold, quality, reports, silver
+from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, analytics, gold, quality, reports, silver
 from strata.sources.bronze import good_rows
 from strata.sources.tables import read_source
 
@@ -246,3 +246,72 @@ def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_report(quality.all_checks(Warehouse(spark, source_dir)))
+
+
+# Analyses and profiles
+
+
+def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.order_summary(Warehouse(spark, source_dir).sales)
+
+
+def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_order_gaps(Warehouse(spark, source_dir).sales)
+
+
+def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.shipping_lead_times(Warehouse(spark, source_dir).sales)
+
+
+def sales_at_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return analytics.sales_at_version(w.sales, w.products)
+
+
+def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_cost_history(Warehouse(spark, source_dir).products)
+
+
+def gender_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return analytics.gender_conflicts(w.customers, w.demographics)
+
+
+def product_pairs_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_pairs_bought_together(Warehouse(spark, source_dir).sales)
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.frequent_product_sets(Warehouse(spark, source_dir).sales)
+
+
+def yearly_category_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return analytics.yearly_category_growth(w.fact_sales, w.dim_products)
+
+
+def sales_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return analytics.sales_by_country_month(w.fact_sales, w.dim_customers)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_cohort_retention(Warehouse(spark, source_dir).fact_sales)
+
+
+def value_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return analytics.value_domains(w.customers, w.products, w.demographics, w.locations, w.loaded("erp_px_cat_g1v2"))
+
+
+def country_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.country_crosswalk(Warehouse(spark, source_dir).bronze("erp_loc_a101"))
+
+
+def max_text_length(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return analytics.max_text_length({t: w.bronze(t) for t in silver.SILVER_TABLES})
+
+
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.preview_rows(Warehouse(spark, source_dir).sales)

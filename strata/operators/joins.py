@@ -54,6 +54,7 @@ def skew_aware_join(
     left_key: Column | str,
     right_key: Column | str,
     how: str = "left",
+    condition: Column | None = None,
     hot: list | None = None,
     share: float = HOT_SHARE,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
@@ -61,32 +62,45 @@ def skew_aware_join(
 ) -> DataFrame:
     """Equi-join ``left`` to ``right`` on two key expressions, splitting hot keys.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  Rows of ``left``
-    whose key is hot join against the matching ``right`` rows: broadcast when their count
-    is within ``max_broadcast_rows``, else through a salted shuffle that spreads each hot
-    key over ``salt_buckets`` tasks.  All other rows take Spark's normal join.  The
-    result is the same multiset of rows as a plain join; the join key column ``_jk``
-    is dropped.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``condition`` is an
+    optional extra predicate over columns of both sides (their names must not clash).
+    Rows of ``left`` whose key is hot join against the matching ``right`` rows:
+    broadcast when their count is within ``max_broadcast_rows``, else through a salted
+    shuffle that spreads each hot key over ``salt_buckets`` tasks.  All other rows take
+    Spark's normal join.  The result is the same multiset of rows as a plain join.
     """
     lk = left.withColumn("_jk", col_of(left_key))
-    rk = right.withColumn("_jk", col_of(right_key))
-    hot = hot_keys(lk, "_jk", share) if hot is None else hot
+    rk = right.withColumn("_rjk", col_of(right_key))
     semi_like = how in ("left_semi", "left_anti")
-    if semi_like:
-        rk = rk.select("_jk").where(F.col("_jk").isNotNull()).distinct()
+    if semi_like and condition is None:
+        rk = rk.select("_rjk").where(F.col("_rjk").isNotNull()).distinct()
+
+    def on(extra: Column | None = None) -> Column:
+        cond = F.col("_jk") == F.col("_rjk")
+        if condition is not None:
+            cond = cond & condition
+        return cond if extra is None else cond & extra
+
+    hot = hot_keys(lk, "_jk", share) if hot is None else hot
     if not hot:
-        return lk.join(rk, "_jk", how).drop("_jk")
-    cold = lk.where(~_is_hot(F.col("_jk"), hot)).join(rk.where(~_is_hot(F.col("_jk"), hot)), "_jk", how)
+        return _drop_keys(lk.join(rk, on(), how))
+    cold = lk.where(~_is_hot(F.col("_jk"), hot)).join(rk.where(~_is_hot(F.col("_rjk"), hot)), on(), how)
     left_hot = lk.where(_is_hot(F.col("_jk"), hot))
-    right_hot = rk.where(_is_hot(F.col("_jk"), hot))
-    if semi_like or right_hot.count() <= max_broadcast_rows:
-        # For semi and anti joins the hot side is at most len(hot) distinct keys.
-        hot_part = left_hot.join(F.broadcast(right_hot), "_jk", how)
+    right_hot = rk.where(_is_hot(F.col("_rjk"), hot))
+    if (semi_like and condition is None) or right_hot.count() <= max_broadcast_rows:
+        # Without an extra condition, the hot side of a semi or anti join is at most
+        # len(hot) distinct keys; otherwise its size has just been counted.
+        hot_part = left_hot.join(F.broadcast(right_hot), on(), how)
     else:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in left_hot.columns]), F.lit(salt_buckets))
-        spread = right_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        hot_part = left_hot.withColumn("_salt", salt).join(spread, ["_jk", "_salt"], how).drop("_salt")
-    return cold.unionByName(hot_part).drop("_jk")
+        spread = right_hot.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        hot_part = left_hot.withColumn("_salt", salt).join(spread, on(F.col("_salt") == F.col("_rsalt")), how)
+        hot_part = hot_part.drop("_salt", "_rsalt")
+    return _drop_keys(cold.unionByName(hot_part))
+
+
+def _drop_keys(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in ("_jk", "_rjk") if c in df.columns])
 
 
 def enrich_left(df: DataFrame, lookup: DataFrame, df_key: Column | str, lookup_key: Column | str) -> DataFrame:
