@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, analytics, gold, quality, reports, silver
 from strata.sources.bronze import good_rows
+from strata.session import new_work_dir
 from strata.sources.tables import read_source
 
 
@@ -64,15 +65,27 @@ class Warehouse:
     def categories(self) -> DataFrame:
         return self._memo("categories", lambda: silver.silver_categories(self.bronze("erp_px_cat_g1v2"), self.load_ts))
 
+    # The dimensions are used by several joins of one plan and sized before the fact
+    # joins, so each is materialised once in the shared checkpoint folder.
+
     @property
     def dim_customers(self) -> DataFrame:
         return self._memo(
-            "dim_customers", lambda: gold.dim_customers(self.customers, self.demographics, self.locations)
+            "dim_customers",
+            lambda: self._stored("dim_customers", gold.dim_customers(self.customers, self.demographics, self.locations)),
         )
 
     @property
     def dim_products(self) -> DataFrame:
-        return self._memo("dim_products", lambda: gold.dim_products(self.products, self.categories))
+        return self._memo(
+            "dim_products", lambda: self._stored("dim_products", gold.dim_products(self.products, self.categories))
+        )
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to a fresh folder under the shared folder and read it back."""
+        path = new_work_dir(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @property
     def fact_sales(self) -> DataFrame:

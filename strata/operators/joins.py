@@ -16,6 +16,9 @@ from strata.functions import col_of
 
 HOT_SHARE = 0.01
 HOT_SAMPLE_FRACTION = 0.01
+# A key is only called hot when the sample holds at least this many of its rows; below
+# that, the data is too small for one key to slow a task down.
+MIN_HOT_SAMPLE_ROWS = 50
 MAX_BROADCAST_ROWS = 2_000_000
 SALT_BUCKETS = 32
 
@@ -26,6 +29,7 @@ def hot_keys(
     share: float = HOT_SHARE,
     sample_fraction: float = HOT_SAMPLE_FRACTION,
     seed: int = 7,
+    min_sample_rows: int = MIN_HOT_SAMPLE_ROWS,
 ) -> list:
     """Key values that carry at least about ``share`` of the rows, found on a sample.
 
@@ -40,7 +44,8 @@ def hot_keys(
         return []
     counts = sampled.where(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     limit = int(2 / share) + 1
-    rows = counts.where(F.col("n") >= F.lit(share / 2 * total)).orderBy(F.desc("n")).limit(limit).collect()
+    threshold = max(share / 2 * total, min_sample_rows)
+    rows = counts.where(F.col("n") >= F.lit(threshold)).orderBy(F.desc("n")).limit(limit).collect()
     return [r["k"] for r in rows]
 
 

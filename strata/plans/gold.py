@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import match_key
 from strata.operators.cleanse import current_rows, prefer_source
-from strata.operators.joins import skew_aware_join
+from strata.operators.joins import hot_keys, skew_aware_join
 from strata.operators.windows import asc_nulls_last, surrogate_key
 from strata.plans.silver import silver_ctes
 
@@ -95,12 +95,18 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     Every sale maps to the current product version.  Unmatched sales keep a NULL key;
     a sale matching two dimension rows appears once per match.  Both lookups go through
     ``skew_aware_join``, so a product or customer on a large share of the lines does not
-    land in one task.
+    land in one task.  Hot keys of both lookups are found on a sample of the sales scan.
     """
     prod = products.select("product_key", "product_number")
     cust = customers.select("customer_key", F.col("customer_id").alias("_customer_id"))
-    with_product = skew_aware_join(sales, prod, match_key("sls_prd_key"), match_key("product_number"), "left")
-    with_customer = skew_aware_join(with_product, cust, F.col("sls_cust_id"), F.col("_customer_id"), "left")
+    hot_products = hot_keys(sales, match_key("sls_prd_key"))
+    hot_customers = hot_keys(sales, F.col("sls_cust_id"))
+    with_product = skew_aware_join(
+        sales, prod, match_key("sls_prd_key"), match_key("product_number"), "left", hot=hot_products
+    )
+    with_customer = skew_aware_join(
+        with_product, cust, F.col("sls_cust_id"), F.col("_customer_id"), "left", hot=hot_customers
+    )
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
