@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, analytics, gold, quality, reports, silver
+from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, analytics, gold, models, pipeline, quality, reports, silver
+from strata.sources import feeds
+from strata.streaming import sales_stream
+from strata.sources.storage import TableStore
 from strata.sources.bronze import good_rows
 from strata.session import new_work_dir
-from strata.sources.tables import read_source
+from strata.sources.tables import read_source, read_table
 
 
 class Warehouse:
@@ -328,3 +331,122 @@ def max_text_length(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.preview_rows(Warehouse(spark, source_dir).sales)
+
+
+# Feeds
+
+
+def ingest_customer_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds.ingest_customer_feed(read_table(spark, source_dir, "feed_lines"))
+
+
+def ingest_location_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds.ingest_location_feed(read_table(spark, source_dir, "feed_lines"))
+
+
+def validate_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds.validate_feeds(read_table(spark, source_dir, "feed_lines"))
+
+
+# Layer loads.  Each call loads into a fresh warehouse folder under the shared folder.
+
+
+def _fresh_store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, new_work_dir(spark, "warehouse"))
+
+
+def _run_id(source_dir: str) -> str:
+    return pipeline.run_id_for(source_dir, DEFAULT_AS_OF, DEFAULT_LOAD_TS)
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.load_bronze(spark, source_dir, _fresh_store(spark), _run_id(source_dir))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _fresh_store(spark)
+    pipeline.load_bronze(spark, source_dir, store, _run_id(source_dir))
+    return pipeline.load_silver(spark, store, _run_id(source_dir))
+
+
+def load_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _fresh_store(spark)
+    run_id = _run_id(source_dir)
+    pipeline.load_bronze(spark, source_dir, store, run_id)
+    pipeline.load_silver(spark, store, run_id)
+    return pipeline.load_gold(spark, store, run_id)
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.refresh_warehouse(spark, source_dir, new_work_dir(spark, "warehouse"))
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "warehouse")
+    pipeline.refresh_warehouse(spark, source_dir, root)
+    return pipeline.load_audit(TableStore(spark, root))
+
+
+def upsert_customer_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _fresh_store(spark)
+    run_id = _run_id(source_dir)
+    store.write("silver", "crm_cust_info", Warehouse(spark, source_dir).customers, run_id)
+    return pipeline.upsert_customer_drop(spark, store, read_table(spark, source_dir, "feed_lines"), run_id)
+
+
+# Approximate aggregates
+
+
+def approx_customers_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_customers_per_product(Warehouse(spark, source_dir).sales)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_order_value_quantiles(Warehouse(spark, source_dir).sales)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_top_products(Warehouse(spark, source_dir).sales)
+
+
+# Streaming.  Each call streams the sales table of ``source_dir`` to completion into a
+# fresh sink, then returns the sink's content.
+
+
+def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = new_work_dir(spark, "stream-silver-sales")
+    sales_stream.stream_silver_sales(sales_stream.sales_stream(spark, source_dir), f"{base}/sink", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/sink")
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = new_work_dir(spark, "stream-daily-revenue")
+    sales_stream.stream_daily_revenue(sales_stream.sales_stream(spark, source_dir), f"{base}/sink", f"{base}/checkpoint")
+    return sales_stream.daily_revenue_table(spark, f"{base}/sink")
+
+
+def stream_unknown_customer_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = new_work_dir(spark, "stream-alerts")
+    customers = Warehouse(spark, source_dir).customers
+    sales_stream.stream_unknown_customer_alerts(
+        sales_stream.sales_stream(spark, source_dir), customers, f"{base}/sink", f"{base}/checkpoint"
+    )
+    return spark.read.parquet(f"{base}/sink")
+
+
+# Models
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return models.customer_segments(w.sales, w.customers, w.as_of)
+
+
+def repeat_purchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return models.repeat_purchase_model(w.sales, w.dim_customers, w.as_of)
+
+
+def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return models.monthly_demand_forecast(w.sales, w.dim_products)

@@ -14,6 +14,7 @@ from strata.functions import COUNTRY_SYNONYMS, match_key, month_start, standardi
 from strata.operators.itemsets import frequent_itemsets, frequent_itemsets_by_count
 from strata.operators.joins import skew_aware_join
 from strata.operators.profile import mapping_crosswalk, max_length, preview, value_domain
+from strata.operators.sketches import approx_distinct_per_group, approx_quantiles_per_group, heavy_hitters
 from strata.plans.gold import gold_ctes
 from strata.plans.silver import silver_ctes
 from strata.sources.bronze import text_columns
@@ -407,3 +408,34 @@ ORDER BY sls_ord_num ASC NULLS FIRST, sls_prd_key ASC NULLS FIRST, sls_cust_id A
          sls_sales ASC NULLS FIRST, sls_quantity ASC NULLS FIRST, sls_price ASC NULLS FIRST
 LIMIT 200
 """
+
+
+def approx_customers_per_product(sales: DataFrame) -> DataFrame:
+    """Lines and estimated distinct customers per normalised product number."""
+    rows = sales.where(F.col("sls_prd_key").isNotNull())
+    est = approx_distinct_per_group(rows, match_key("sls_prd_key"), F.col("sls_cust_id"))
+    return est.select(F.col("group").alias("product_number"), "lines", F.col("approx").cast("long").alias("approx_customers"))
+
+
+def approx_order_value_quantiles(sales: DataFrame, probabilities=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Order count and approximate median, 90th and 99th percentile of order value per
+    order year, over orders with a date and an amount."""
+    orders = order_summary(sales).where(F.col("order_date").isNotNull() & F.col("amount").isNotNull())
+    q = approx_quantiles_per_group(orders, F.year("order_date"), F.col("amount"), list(probabilities))
+    return q.select(
+        F.col("group").cast("int").alias("year"),
+        F.col("n").alias("orders"),
+        *[F.col("q")[i].cast("long").alias(name) for i, name in enumerate(["p50", "p90", "p99"])],
+    )
+
+
+def approx_top_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products on at least ``share`` of all sales lines, with their line counts."""
+    hh = heavy_hitters(sales, match_key("sls_prd_key"), share)
+    return hh.select(F.col("item").alias("product_number"), F.col("count").alias("approx_lines"))
+
+DAILY_REVENUE_SQL = _SILVER + """
+SELECT sls_order_dt AS order_date, count(*) AS lines, CAST(sum(sls_quantity) AS BIGINT) AS quantity,
+       CAST(sum(sls_sales) AS BIGINT) AS revenue
+FROM silver_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1
+"""

@@ -411,3 +411,12 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due
 FROM crm_sales_details
 GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS check_name, count(*) AS violations FROM ({sql.strip()}) q"
+
+
+QUALITY_REPORT_SQL = "SELECT check_name, violations, violations = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
+    _count_sql(n, globals()[n.upper() + "_SQL"]) for n in CHECK_NAMES
+) + "\n) r"

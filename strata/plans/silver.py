@@ -239,3 +239,43 @@ def silver_ctes() -> str:
         f"silver_locations AS ({SILVER_LOCATIONS_SQL}),\n"
         f"silver_categories AS ({SILVER_CATEGORIES_SQL})"
     )
+
+
+def merge_customer_drop(existing: DataFrame, drop_rows: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Merge a parsed customer feed drop into silver customers.
+
+    ``drop_rows`` are parsed, accepted feed rows (with ``feed`` and ``line_no``).  Per
+    customer id the drop keeps its latest create date (NULL last), ties to the highest
+    line number; it is cleansed like ``silver_customers``.  A drop row replaces the
+    existing row when its date is equal or later, or the existing date is NULL; ids only
+    on one side stay.  Both sides hold one row per id, so the merge is one outer join.
+    """
+    latest = latest_per_key(
+        drop_rows.where(F.col("cst_id").isNotNull()),
+        ["cst_id"],
+        [F.col("cst_create_date").desc_nulls_last(), F.col("line_no").desc_nulls_last(), F.col("feed").desc_nulls_last()],
+    )
+    cleansed = stamp_load_time(
+        latest.select(
+            "cst_id",
+            "cst_key",
+            strip_spaces("cst_firstname").alias("cst_firstname"),
+            strip_spaces("cst_lastname").alias("cst_lastname"),
+            decode("cst_marital_status", MARITAL_STATUS_CODES).alias("cst_marital_status"),
+            decode("cst_gndr", CRM_GENDER_CODES).alias("cst_gndr"),
+            "cst_create_date",
+        ),
+        load_ts,
+    )
+    cols = [c for c in existing.columns if c != "cst_id"]
+    old = existing.select("cst_id", *[F.col(c).alias("old_" + c) for c in cols])
+    new = cleansed.select("cst_id", *[F.col(c).alias("new_" + c) for c in cols])
+    both = old.join(new, "cst_id", "full_outer")
+    take_new = F.col("new_dwh_load_date").isNotNull() & (
+        F.col("old_dwh_load_date").isNull()
+        | F.col("old_cst_create_date").isNull()
+        | F.coalesce(F.col("new_cst_create_date") >= F.col("old_cst_create_date"), F.lit(False))
+    )
+    return both.select(
+        "cst_id", *[F.when(take_new, F.col("new_" + c)).otherwise(F.col("old_" + c)).alias(c) for c in cols]
+    )
