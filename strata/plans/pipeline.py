@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, gold, quality, silver
@@ -47,15 +47,13 @@ def load_bronze(spark: SparkSession, source_dir: str, store: TableStore, run_id:
             loaded = store.read("bronze", table).count()
             rejected = spark.read.parquet(rejects_path).count()
         else:
-            obs = Observation(f"bronze_{table}_{run_id}")
-            counted = tagged.observe(obs, F.count(F.lit(1)).alias("read"), F.count_if(F.col("_reject").isNull()).alias("good"))
+            row_text = F.to_json(F.struct(*[F.col(c) for c in tagged.columns if c != "_reject"]))
             tagged.where(F.col("_reject").isNotNull()).select(
-                F.lit(table).alias("feed"), F.col("_reject").alias("reason"), F.to_json(F.struct(*[F.col(c) for c in tagged.columns if c != "_reject"])).alias("row")
+                F.lit(table).alias("feed"), F.col("_reject").alias("reason"), row_text.alias("row")
             ).write.mode("overwrite").parquet(rejects_path)
-            result = store.write("bronze", table, counted.where(F.col("_reject").isNull()).drop("_reject"), run_id)
-            metrics = obs.get
-            loaded = result.rows
-            rejected = int(metrics["read"]) - int(metrics["good"])
+            # Both counts come from the written files' footers, not from another scan.
+            rejected = spark.read.parquet(rejects_path).count()
+            loaded = store.write("bronze", table, tagged.where(F.col("_reject").isNull()).drop("_reject"), run_id).rows
         out.append((table, loaded + rejected, loaded, rejected))
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 
