@@ -10,6 +10,7 @@ uninterrupted run.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,16 @@ from strata.sources.tables import read_source
 
 GOLD_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
 
+# Independent tables of one layer are loaded as concurrent Spark jobs.
+PARALLEL_LOADS = 6
+
+
+def _in_parallel(fn, items):
+    """Apply ``fn`` to each item in driver threads (each submits its own Spark jobs),
+    keeping the input order; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_LOADS) as pool:
+        return list(pool.map(fn, items))
+
 
 def run_id_for(source_dir: str, as_of: date, load_ts: datetime) -> str:
     """A stable id of one load: same inputs and parameters, same id."""
@@ -39,8 +50,7 @@ def load_bronze(spark: SparkSession, source_dir: str, store: TableStore, run_id:
     or the text width; rejected rows go to a reject table with their reason.
 
     Returns ``(table_name, rows_read, rows_loaded, rows_rejected)``."""
-    out = []
-    for table in SOURCE_TABLES:
+    def load(table: str) -> tuple:
         tagged = split_rows(read_source(spark, source_dir, table))
         rejects_path = f"{store.root}/bronze_rejects/{table}/{run_id}"
         if _reuse(store, "bronze", table, run_id, resume):
@@ -54,7 +64,9 @@ def load_bronze(spark: SparkSession, source_dir: str, store: TableStore, run_id:
             # Both counts come from the written files' footers, not from another scan.
             rejected = spark.read.parquet(rejects_path).count()
             loaded = store.write("bronze", table, tagged.where(F.col("_reject").isNull()).drop("_reject"), run_id).rows
-        out.append((table, loaded + rejected, loaded, rejected))
+        return (table, loaded + rejected, loaded, rejected)
+
+    out = _in_parallel(load, SOURCE_TABLES)
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 
 
@@ -67,14 +79,15 @@ def load_silver(
     Returns ``(table_name, rows_in, rows_out)``."""
     bronze = {t: store.read("bronze", t) for t in SOURCE_TABLES}
     built = silver.build_silver(bronze, as_of, load_ts)
-    out = []
-    for table in SOURCE_TABLES:
+    def load(table: str) -> tuple:
         rows_in = bronze[table].count()
         if _reuse(store, "silver", table, run_id, resume):
             rows_out = store.read("silver", table).count()
         else:
             rows_out = store.write("silver", table, built[table], run_id).rows
-        out.append((table, rows_in, rows_out))
+        return (table, rows_in, rows_out)
+
+    out = _in_parallel(load, SOURCE_TABLES)
     return spark.createDataFrame(out, "table_name string, rows_in bigint, rows_out bigint")
 
 
@@ -91,13 +104,13 @@ def load_gold(spark: SparkSession, store: TableStore, run_id: str, resume: bool
             s["crm_sales_details"], store.read("gold", "dim_products"), store.read("gold", "dim_customers")
         ),
     }
-    out = []
-    for name in GOLD_OBJECTS:
+    def load(name: str) -> tuple:
         if _reuse(store, "gold", name, run_id, resume):
-            rows = store.read("gold", name).count()
-        else:
-            rows = store.write("gold", name, builds[name](), run_id).rows
-        out.append((name, rows))
+            return (name, store.read("gold", name).count())
+        return (name, store.write("gold", name, builds[name](), run_id).rows)
+
+    # Dimensions first (in parallel), then the fact built from the stored dimensions.
+    out = _in_parallel(load, GOLD_OBJECTS[:2]) + [load("fact_sales")]
     for name in GOLD_OBJECTS:
         store.publish("gold", name)
     return spark.createDataFrame(out, "object_name string, row_count bigint")
