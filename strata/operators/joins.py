@@ -19,7 +19,7 @@ HOT_SAMPLE_FRACTION = 0.01
 # A key is only called hot when the sample holds at least this many of its rows; below
 # that, the data is too small for one key to slow a task down.
 MIN_HOT_SAMPLE_ROWS = 50
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 SALT_BUCKETS = 32
 
 
@@ -60,7 +60,7 @@ def skew_aware_join(
     right_key: Column | str,
     how: str = "left",
     condition: Column | None = None,
-    hot: list | None = None,
+    hot=None,
     share: float = HOT_SHARE,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     salt_buckets: int = SALT_BUCKETS,
@@ -86,7 +86,12 @@ def skew_aware_join(
             cond = cond & condition
         return cond if extra is None else cond & extra
 
-    hot = hot_keys(lk, "_jk", share) if hot is None else hot
+    if rk.count() <= max_broadcast_rows:
+        return _drop_keys(lk.join(F.broadcast(rk), on(), how))
+    if hot is None:
+        hot = hot_keys(lk, "_jk", share)
+    elif callable(hot):
+        hot = hot()
     if not hot:
         return _drop_keys(lk.join(rk, on(), how))
     cold = lk.where(~_is_hot(F.col("_jk"), hot)).join(rk.where(~_is_hot(F.col("_rjk"), hot)), on(), how)

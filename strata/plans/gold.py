@@ -99,8 +99,13 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """
     prod = products.select("product_key", "product_number")
     cust = customers.select("customer_key", F.col("customer_id").alias("_customer_id"))
-    hot_products = hot_keys(sales, match_key("sls_prd_key"))
-    hot_customers = hot_keys(sales, F.col("sls_cust_id"))
+    # Sampled only when a dimension is too large to broadcast whole.
+    def hot_products():
+        return hot_keys(sales, match_key("sls_prd_key"))
+
+    def hot_customers():
+        return hot_keys(sales, F.col("sls_cust_id"))
+
     with_product = skew_aware_join(
         sales, prod, match_key("sls_prd_key"), match_key("product_number"), "left", hot=hot_products
     )

@@ -41,9 +41,11 @@ def test_skew_aware_join_equals_plain_join(spark):
         F.col("id").alias("v"),
     )
     right = spark.createDataFrame([(7, "a"), (7, "b"), (3, "c"), (None, "n"), (99, "z")], "rk long, w string")
+    # 10: the whole right side is broadcast; 3: hot rows broadcast, others shuffled;
+    # 0: hot rows go through the salted shuffle.
     for how in ["left", "inner", "left_anti", "left_semi"]:
-        for salt_rows in (10, 0):
-            got = skew_aware_join(left, right, F.col("k"), F.col("rk"), how, hot=[7], max_broadcast_rows=salt_rows)
+        for limit in (10, 3, 0):
+            got = skew_aware_join(left, right, F.col("k"), F.col("rk"), how, hot=[7], max_broadcast_rows=limit)
             plain = left.join(right, F.col("k") == F.col("rk"), how)
             assert Counter(map(tuple, got.select(*plain.columns).collect())) == Counter(map(tuple, plain.collect()))
 
