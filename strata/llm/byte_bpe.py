@@ -14,11 +14,17 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.rows import Remembered
+
 # The split pattern that belongs to the rank files: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# Entries that a task remembers; a full memory is emptied and fills again.
-REMEMBERED = 300_000
+# Entries that a task remembers of each kind.
+REMEMBERED = 250_000
+# Parts of up to so many bytes are not halved, and up to so many are remembered.
+LEAF, RECURRING = 4, 8
+# Up to this length, looking at all pairs again is quicker than keeping them in order.
+SHORT = 24
 
 
 class ByteBpe:
@@ -28,17 +34,13 @@ class ByteBpe:
         self.ranks = ranks
         self.spelling = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self.parts: dict[bytes, tuple[int, ...]] = {}
-        self.stable: dict[tuple[int, int], bool] = {}
+        self.pieces = Remembered(self._piece, REMEMBERED)
+        self.parts = Remembered(self._halves, REMEMBERED)
+        self.stable = Remembered(self._settled, REMEMBERED)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; each match of the split pattern is encoded by itself."""
-        ids: list[int] = []
-        known, extend = self.pieces.get, ids.extend
-        for piece in self.split(text):
-            extend(known(piece) or self._piece(piece))
-        return ids
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split(text))), np.int32)
 
     def decode(self, ids) -> bytes:
         """Bytes of the tokens, put together up the tree."""
@@ -47,29 +49,20 @@ class ByteBpe:
             return self.decode(ids[:middle]) + self.decode(ids[middle:])
         return b"".join(map(self.spelling.__getitem__, ids))
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
+    def _piece(self, piece: str) -> bytes:
         data = piece.encode()
         whole = self.ranks.get(data)
-        ids = self._reduce(data) if whole is None else (whole,)
-        if len(self.pieces) >= REMEMBERED:
-            self.pieces.clear()
-        if len(piece) <= 64:
-            self.pieces[piece] = ids
-        return ids
+        return np.array(self._reduce(data) if whole is None else (whole,), np.int32).tobytes()
 
     def _reduce(self, data: bytes) -> tuple[int, ...]:
-        """Encode both halves and join them; short parts are remembered, as they recur."""
-        if len(data) == 1:
-            return (self.ranks[data],)
-        ids = self.parts.get(data)
-        if ids is None:
-            middle = len(data) // 2
-            ids = self._join(self._reduce(data[:middle]), self._reduce(data[middle:]))
-            if len(data) <= 16:
-                if len(self.parts) >= REMEMBERED:
-                    self.parts.clear()
-                self.parts[data] = ids
-        return ids
+        """Encode both halves and join them; short parts recur and are remembered."""
+        return self.parts[data] if len(data) <= RECURRING else self._halves(data)
+
+    def _halves(self, data: bytes) -> tuple[int, ...]:
+        if len(data) <= LEAF:
+            return self._merge(data)
+        middle = len(data) // 2
+        return self._join(self._reduce(data[:middle]), self._reduce(data[middle:]))
 
     def _join(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[int, ...]:
         """Encoding of two encoded neighbours.
@@ -78,14 +71,14 @@ class ByteBpe:
         itself.  So only a window around the boundary is encoded again, and it grows on
         the side where its outer token and the one beyond it would still change.
         """
-        if self._settled(left[-1], right[0]):
+        if self.stable[left[-1], right[0]]:
             return left + right
         before, after = 1, 1
         while True:
             outer, inner = left[: len(left) - before], right[after:]
             window = self._merge(self.decode(left[len(left) - before :] + right[:after]))
-            left_done = not outer or self._settled(outer[-1], window[0])
-            right_done = not inner or self._settled(window[-1], inner[0])
+            left_done = not outer or self.stable[outer[-1], window[0]]
+            right_done = not inner or self.stable[window[-1], inner[0]]
             if left_done and right_done:
                 return outer + window + inner
             if not left_done:
@@ -93,18 +86,24 @@ class ByteBpe:
             if not right_done:
                 after = min(2 * after, len(right))
 
-    def _settled(self, first: int, second: int) -> bool:
-        pair = first, second
-        settled = self.stable.get(pair)
-        if settled is None:
-            if len(self.stable) >= REMEMBERED:
-                self.stable.clear()
-            settled = self.stable[pair] = self._merge(self.spelling[first] + self.spelling[second]) == pair
-        return settled
+    def _settled(self, pair: tuple[int, int]) -> bool:
+        return self._merge(self.spelling[pair[0]] + self.spelling[pair[1]]) == pair
 
     def _merge(self, data: bytes) -> tuple[int, ...]:
         """Join the adjacent pair of lowest rank, the leftmost first, until none is in the table."""
         rank_of, size = self.ranks.get, len(data)
+        if size <= SHORT:
+            parts, none = [data[i : i + 1] for i in range(size)], 1 << 62
+            ranks = [rank_of(data[i : i + 2], none) for i in range(size - 1)]
+            while ranks and (lowest := min(ranks)) < none:
+                i = ranks.index(lowest)
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+                del ranks[i]
+                if i < len(ranks):
+                    ranks[i] = rank_of(parts[i] + parts[i + 1], none)
+                if i:
+                    ranks[i - 1] = rank_of(parts[i - 1] + parts[i], none)
+            return tuple(map(self.ranks.__getitem__, parts))
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         end = list(range(1, size + 1))
         waiting = [(rank, i, i + 2) for i in range(size - 1) if (rank := rank_of(data[i : i + 2])) is not None]
@@ -159,7 +158,7 @@ def encode_texts(spark: SparkSession, text: Column | str, ranks: dict[bytes, int
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = _tokenizer(table.value, key).encode
         for texts in batches:
-            yield pd.Series([np.array(encode(t or ""), dtype=np.int32) for t in texts], dtype=object)
+            yield pd.Series([encode(t or "") for t in texts], dtype=object)
 
     return encoded(text)
 
@@ -177,13 +176,25 @@ def decode_ids(spark: SparkSession, ids: Column | str, ranks: dict[bytes, int])
     return decoded(ids)
 
 
+def round_trip(spark: SparkSession, text: Column | str, ranks: dict[bytes, int]) -> Column:
+    """Both at once, as a struct of ``ids`` and the bytes ``decoded`` from them."""
+    table, key = _shared(spark, ranks)
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = _tokenizer(table.value, key)
+        for texts in batches:
+            ids = [tokenizer.encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [tokenizer.decode(i.tolist()) for i in ids]})
+
+    return encoded(text)
+
+
 def token_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count, and digests of the ids and of the decoded bytes, for every document."""
     ranks = load_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    encoded = docs.select("doc_id", encode_texts(spark, "text", ranks).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode_ids(spark, "ids", ranks).alias("decoded"))
-    return decoded.select(
+    return docs.select("doc_id", round_trip(spark, "text", ranks).alias("coded")).select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

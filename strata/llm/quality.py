@@ -11,13 +11,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.rows import Remembered
+
 # Labelled documents that a model is fitted on at most, chosen by a hash of their text.
 SAMPLE = 3_000
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 GRAM = 3
 EPOCHS = 5
-REMEMBERED = 300_000
 AGAIN = "<again>"
 
 
@@ -32,19 +33,6 @@ def bucket(gram: str) -> int:
     return zlib.crc32(gram.encode()) % BUCKETS
 
 
-class Remembered(dict):
-    """Values of a function, worked out once each; a full memory is emptied and fills again."""
-
-    def __init__(self, function):
-        self.function = function
-
-    def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self.function(key)
-        return value
-
-
 def tokens(text: str) -> list[str]:
     """Words of a text, split at white space; a word that repeats the one before is marked."""
     words = text.split()

@@ -1,4 +1,4 @@
-"""Stored copies of tables whose rows have a number of their own."""
+"""Helpers of several operators: stored tables with numbered rows, and remembered values."""
 
 from __future__ import annotations
 
@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from strata.session import new_work_dir
 
 
+class Remembered(dict):
+    """Values of a function, worked out once each; a full memory is emptied and fills again."""
+
+    def __init__(self, function, limit: int = 300_000):
+        self.function, self.limit = function, limit
+
+    def __missing__(self, key):
+        value = self.function(key)
+        if len(self) >= self.limit:
+            self.clear()
+        self[key] = value
+        return value
+
+
 def store_numbered(table: DataFrame, label: str, **extra: Column) -> DataFrame:
     """Write ``table`` to the shared folder as ``row`` (all its columns), ``position`` and ``extra``.
 

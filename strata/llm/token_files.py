@@ -12,6 +12,7 @@ the control bytes and the data bytes.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from strata.llm.rows import Remembered
 from strata.session import new_work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -28,7 +30,17 @@ END_ID = 2
 # A block is closed once it has this many ids.
 BLOCK_IDS = 1_000_000
 # Words whose ids a task remembers; a full memory is emptied and fills again.
-REMEMBERED = 600_000
+REMEMBERED = 900_000
+
+# Words that the tokenizer splits into runs of letters, single digits and runs of signs: those
+# of composed Latin letters and ASCII, without the apostrophe of contractions.
+_LETTERS = "a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0148\u014a-\u017e"
+_SIMPLE = re.compile(f"[!-&(-~{_LETTERS}]+").fullmatch
+_RUNS = re.compile(f"[{_LETTERS}]+|[0-9]|[^0-9{_LETTERS}]+").findall
+# The letters by which byte-level tokenizers write the bytes that are no printable signs of
+# Latin-1: those from 256 on, in turn.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 # For each control byte: the lengths of its four ids, and where each starts.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -57,38 +69,35 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words.
+    """Encodes texts word by word, as packed ids, and remembers the ids of words.
 
     The tokenizer drops white space and never joins tokens across it, and it splits letters
     from punctuation, so the ids of a text are those of its words in turn.
     """
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, width: str):
+        self.tokenizer, self.size = Tokenizer.from_str(definition), np.dtype(width).itemsize
         # The strings of special tokens are ordinary text in a document.
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        known, extend = self.words.get, ids.extend
-        for word in text.replace("\n", " ").split(" "):
-            found = known(word)
-            extend(self._word(word) if found is None else found)
-        return ids
-
-    def _word(self, word: str) -> list[int]:
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
-            ids = self.encode(word[:-1]) + self.encode(word[-1])
-        elif word.isascii() and word != word.lower():
-            ids = self.encode(word.lower())
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
-        if len(word) <= 64:
-            self.words[word] = ids
-        return ids
+        self.words = Remembered(self._word, REMEMBERED)
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def _word(self, word: str) -> bytes:
+        if not _SIMPLE(word):
+            return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        lower = word.lower()
+        if lower != word:
+            return self.words[lower]
+        runs = _RUNS(word)
+        if len(runs) > 1:
+            return b"".join(map(self.words.__getitem__, runs))
+        # What is left of the tokenizer's steps is its spelling of bytes and the merges.
+        return self._packed([token.id for token in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))])
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return b"".join([i.to_bytes(self.size, "little") for i in ids])
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -107,10 +116,10 @@ def encode_ids(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Da
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         if tokenizer_file not in _ENCODERS:
-            _ENCODERS[tokenizer_file] = WordEncoder(tokenizer.value)
-        encode = _ENCODERS[tokenizer_file].encode
+            _ENCODERS[tokenizer_file] = WordEncoder(tokenizer.value, width)
+        encode, end = _ENCODERS[tokenizer_file].encode, np.array([end_id], width).tobytes()
         for texts in batches:
-            yield pd.Series([np.array([*encode(t or ""), end_id], width).tobytes() for t in texts], dtype=object)
+            yield pd.Series([encode(t or "") + end for t in texts], dtype=object)
 
     return docs.select("doc_id", encoded("text").alias("ids"))
 

@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.quality import Remembered, held_out, labelled_sample
+from strata.llm.quality import held_out, labelled_sample
+from strata.llm.rows import Remembered
 
 # Signs that stand for letters in disguised words.
 LOOKALIKES = {
