@@ -41,9 +41,9 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their token ``ids``, and whether those decode to the text (``exact``)."""
     ranks = byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
-    encoded = docs.withColumn("ids", byte_bpe.encode_texts(spark, "text", ranks))
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumn("exact", byte_bpe.decode_ids(spark, "ids", ranks) == text)
+    coded = docs.withColumn("ids", byte_bpe.round_trip(spark, "text", ranks))
+    exact = F.col("ids.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.withColumns({"exact": exact, "ids": F.col("ids.ids")})
 
 
 STAGES = [
