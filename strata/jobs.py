@@ -9,6 +9,8 @@ collected.  Business date and load time default to ``DEFAULT_AS_OF`` and
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, analytics, gold, models, pipeline, quality, reports, silver
@@ -16,7 +18,7 @@ from strata.sources import feeds
 from strata.streaming import sales_stream
 from strata.sources.storage import TableStore
 from strata.sources.bronze import good_rows
-from strata.session import new_work_dir
+from strata.session import new_work_dir, shared_dir
 from strata.sources.tables import read_source, read_table
 
 
@@ -355,30 +357,32 @@ def _fresh_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, new_work_dir(spark, "warehouse"))
 
 
-def _run_id(source_dir: str) -> str:
-    return pipeline.run_id_for(source_dir, DEFAULT_AS_OF, DEFAULT_LOAD_TS)
+def _run_id(spark: SparkSession, source_dir: str) -> str:
+    return pipeline.run_id_for(spark, source_dir, DEFAULT_AS_OF, DEFAULT_LOAD_TS)
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pipeline.load_bronze(spark, source_dir, _fresh_store(spark), _run_id(source_dir))
+    return pipeline.load_bronze(spark, source_dir, _fresh_store(spark), _run_id(spark, source_dir))
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _fresh_store(spark)
-    pipeline.load_bronze(spark, source_dir, store, _run_id(source_dir))
-    return pipeline.load_silver(spark, store, _run_id(source_dir))
+    pipeline.load_bronze(spark, source_dir, store, _run_id(spark, source_dir))
+    return pipeline.load_silver(spark, store, _run_id(spark, source_dir))
 
 
 def load_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _fresh_store(spark)
-    run_id = _run_id(source_dir)
+    run_id = _run_id(spark, source_dir)
     pipeline.load_bronze(spark, source_dir, store, run_id)
     pipeline.load_silver(spark, store, run_id)
     return pipeline.load_gold(spark, store, run_id)
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pipeline.refresh_warehouse(spark, source_dir, new_work_dir(spark, "warehouse"))
+    """Refresh the warehouse that belongs to this source folder, resuming a stopped run."""
+    name = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return pipeline.refresh_warehouse(spark, source_dir, f"{shared_dir(spark)}/strata/warehouse-of-{name}")
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -389,7 +393,7 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_customer_drop(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _fresh_store(spark)
-    run_id = _run_id(source_dir)
+    run_id = _run_id(spark, source_dir)
     store.write("silver", "crm_cust_info", Warehouse(spark, source_dir).customers, run_id)
     return pipeline.upsert_customer_drop(spark, store, read_table(spark, source_dir, "feed_lines"), run_id)
 

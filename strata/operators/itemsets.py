@@ -1,91 +1,46 @@
 """Level-wise (Apriori) frequent itemset mining over order baskets.
 
 Input is a DataFrame of distinct ``(order, item)`` rows.  Level k+1 is counted from the
-itemsets found frequent at level k, so only supersets of frequent sets are ever formed.
-
-Per-order work is bounded.  Orders with at most ``large_basket`` distinct frequent items
-extend each of their frequent k-itemsets by one larger item of the same order (at most
-``C(large_basket, k+1)`` sets per order).  Larger orders never enumerate their own
-subsets: each candidate (k+1)-set is exploded into its items and joined to the order's
-items by item, so a large order's rows spread over tasks by item; a candidate is in the
-order when all k+1 of its items match.  The candidate table is counted before it is
-broadcast.  Each level is checkpointed to cut the lineage of the loop.
+itemsets found frequent at level k, so only supersets of frequent sets are ever formed, and
+only sets that some order contains.  An order with very many items is spread over tasks by
+the itemsets it contains.  Each level is checkpointed to cut the lineage of the loop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import MAX_BROADCAST_ROWS
-
-LARGE_BASKET = 50
-
-
-def _candidates(level: DataFrame, k: int) -> DataFrame:
-    """(k+1)-item candidates from frequent k-itemsets sharing their first k-1 items."""
-    a = level.select(F.col("items").alias("a"))
-    b = level.select(F.col("items").alias("b"))
-    if k == 1:
-        cond = F.element_at("a", 1) < F.element_at("b", 1)
-    else:
-        cond = (F.slice("a", 1, k - 1) == F.slice("b", 1, k - 1)) & (F.element_at("a", k) < F.element_at("b", k))
-    return a.join(b, cond).select(F.concat("a", F.array(F.element_at("b", k))).alias("items"))
+from strata.operators.joins import hot_keys, skew_aware_join
+from strata.session import shared_dir
 
 
-def frequent_itemsets_by_count(baskets: DataFrame, min_count: float, max_size: int | None = None,
-                               large_basket: int = LARGE_BASKET) -> DataFrame:
+def frequent_itemsets_by_count(baskets: DataFrame, min_count: float, max_size: int | None = None) -> DataFrame:
     """All itemsets contained in at least ``min_count`` baskets: ``(items, orders)``
     with ``items`` an ascending array of distinct items."""
-    item_counts = (
-        baskets.groupBy("item").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= F.lit(min_count))
-    ).checkpoint()
-    kept = baskets.join(item_counts.select("item"), "item", "left_semi")
-    sized = kept.withColumn("_n", F.count(F.lit(1)).over(_by_order())).checkpoint()
-    small = sized.where(F.col("_n") <= large_basket).select("order", "item")
-    large = sized.where(F.col("_n") > large_basket).select("order", "item")
-    has_large = not large.isEmpty()
-
-    level = item_counts.select(F.array("item").alias("items"), "orders")
-    results = [level]
-    contained = small.select("order", F.array("item").alias("items"))
-    k = 1
-    while (max_size is None or k < max_size) and not level.isEmpty():
-        extra = small.select(F.col("order").alias("_o"), F.col("item").alias("_it"))
-        grown = contained.join(
-            extra, (F.col("order") == F.col("_o")) & (F.col("_it") > F.element_at("items", k))
-        ).select("order", F.concat("items", F.array("_it")).alias("items"))
-        if has_large:
-            cands = _candidates(level, k).checkpoint()
-            n_cands = cands.count()
-            exploded = cands.select("items", F.explode("items").alias("item"))
-            if n_cands * (k + 1) <= MAX_BROADCAST_ROWS:
-                exploded = F.broadcast(exploded)
-            hits = (
-                large.join(exploded, "item")
-                .groupBy("order", "items")
-                .agg(F.count(F.lit(1)).alias("_m"))
-                .where(F.col("_m") == k + 1)
-                .select("order", "items")
-            )
-            grown = grown.unionByName(hits)
-        counted = grown.groupBy("items").agg(F.count(F.lit(1)).alias("orders")).where(
-            F.col("orders") >= F.lit(min_count)
-        ).checkpoint()
-        if counted.isEmpty():
+    shared_dir(baskets.sparkSession)
+    frequent = F.count(F.lit(1)).alias("orders")
+    level = baskets.groupBy("item").agg(frequent).where(F.col("orders") >= F.lit(min_count)).checkpoint()
+    kept = baskets.join(level.select("item"), "item", "left_semi").checkpoint()
+    large = hot_keys(kept, "order")
+    extra = kept.select(F.col("order").alias("_order"), F.col("item").alias("_item"))
+
+    found = level.select(F.array("item").alias("items"), "orders")
+    contained = kept.select("order", F.array("item").alias("items"))
+    size = 1
+    while max_size is None or size < max_size:
+        longer = F.col("_item") > F.element_at("items", -1)
+        grown = skew_aware_join(contained, extra, "order", "_order", "inner", condition=longer, hot=large).select(
+            "order", F.concat("items", F.array("_item")).alias("items")
+        )
+        level = grown.groupBy("items").agg(frequent).where(F.col("orders") >= F.lit(min_count)).checkpoint()
+        if level.isEmpty():
             break
-        results.append(counted)
-        contained = grown.join(counted.select("items"), "items", "left_semi").checkpoint()
-        level = counted
-        k += 1
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def _by_order() -> Window:
-    return Window.partitionBy("order")
+        found = found.unionByName(level)
+        size += 1
+        if size != max_size:
+            contained = grown.join(level.select("items"), "items", "left_semi").checkpoint()
+    return found
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float, max_size: int | None = None) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Every join here is an equi-join.  Spark picks broadcast-hash or sort-merge from table
 statistics; nothing is broadcast on faith.  Where one key may carry a large share of the
-rows (a best-selling product, a wholesale customer), ``skew_aware_join`` takes the few
-hot keys out of the shuffle: their rows join against a broadcast of only the matching
-lookup rows, whose size is counted before it is broadcast.
+rows (a best-selling product, a wholesale customer, or no key at all), ``skew_aware_join``
+spreads its rows over several tasks.
 """
 
 from __future__ import annotations
@@ -13,14 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import col_of
+from strata.session import shared_dir
 
 HOT_SHARE = 0.01
 HOT_SAMPLE_FRACTION = 0.01
-# A key is only called hot when the sample holds at least this many of its rows; below
-# that, the data is too small for one key to slow a task down.
-MIN_HOT_SAMPLE_ROWS = 50
-MAX_BROADCAST_ROWS = 1_000_000
-SALT_BUCKETS = 32
+SALTS = 32
 
 
 def hot_keys(
@@ -29,7 +25,6 @@ def hot_keys(
     share: float = HOT_SHARE,
     sample_fraction: float = HOT_SAMPLE_FRACTION,
     seed: int = 7,
-    min_sample_rows: int = MIN_HOT_SAMPLE_ROWS,
 ) -> list:
     """Key values that carry at least about ``share`` of the rows, found on a sample.
 
@@ -37,20 +32,10 @@ def hot_keys(
     list brought to the driver is bounded.  Missing a hot key only costs speed: the
     caller's result never depends on this list.
     """
-    sampled = df.select(col_of(key).alias("k")).sample(fraction=sample_fraction, seed=seed)
-    stats = sampled.agg(F.count(F.lit(1)).alias("n")).collect()[0]
-    total = stats["n"]
-    if total == 0:
-        return []
-    counts = sampled.where(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    counts = df.select(col_of(key).alias("k")).sample(fraction=sample_fraction, seed=seed).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     limit = int(2 / share) + 1
-    threshold = max(share / 2 * total, min_sample_rows)
-    rows = counts.where(F.col("n") >= F.lit(threshold)).orderBy(F.desc("n")).limit(limit).collect()
-    return [r["k"] for r in rows]
-
-
-def _is_hot(key: Column, hot: list) -> Column:
-    return F.coalesce(key.isin(hot), F.lit(False))
+    top = counts.orderBy(F.desc("n")).limit(limit + 1).withColumn("total", counts.agg(F.sum("n")).scalar()).collect()
+    return [r["k"] for r in top if r["k"] is not None and r["n"] >= share / 2 * r["total"]][:limit]
 
 
 def skew_aware_join(
@@ -60,57 +45,32 @@ def skew_aware_join(
     right_key: Column | str,
     how: str = "left",
     condition: Column | None = None,
-    hot=None,
-    share: float = HOT_SHARE,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
+    hot: list | None = None,
+    salts: int = SALTS,
 ) -> DataFrame:
-    """Equi-join ``left`` to ``right`` on two key expressions, splitting hot keys.
+    """Equi-join ``left`` to ``right`` on two key expressions, spreading hot keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``condition`` is an
     optional extra predicate over columns of both sides (their names must not clash).
-    Rows of ``left`` whose key is hot join against the matching ``right`` rows:
-    broadcast when their count is within ``max_broadcast_rows``, else through a salted
-    shuffle that spreads each hot key over ``salt_buckets`` tasks.  All other rows take
-    Spark's normal join.  The result is the same multiset of rows as a plain join.
+    The join is on the key and a salt.  Rows of ``left`` with a hot key or none take one of
+    ``salts`` salts by their content, all others take salt 0, and only the ``right`` rows of
+    hot keys are repeated for each salt.  So each side is read and shuffled once at most,
+    and Spark may broadcast ``right`` where it is small.  The result is the same multiset
+    of rows as a plain join.
     """
+    hot = hot_keys(left, left_key) if hot is None else hot
+    is_hot = lambda key: F.coalesce(key.isin(hot), F.lit(False))
     lk = left.withColumn("_jk", col_of(left_key))
-    rk = right.withColumn("_rjk", col_of(right_key))
-    semi_like = how in ("left_semi", "left_anti")
-    if semi_like and condition is None:
-        rk = rk.select("_rjk").where(F.col("_rjk").isNotNull()).distinct()
-
-    def on(extra: Column | None = None) -> Column:
-        cond = F.col("_jk") == F.col("_rjk")
-        if condition is not None:
-            cond = cond & condition
-        return cond if extra is None else cond & extra
-
-    if rk.count() <= max_broadcast_rows:
-        return _drop_keys(lk.join(F.broadcast(rk), on(), how))
-    if hot is None:
-        hot = hot_keys(lk, "_jk", share)
-    elif callable(hot):
-        hot = hot()
-    if not hot:
-        return _drop_keys(lk.join(rk, on(), how))
-    cold = lk.where(~_is_hot(F.col("_jk"), hot)).join(rk.where(~_is_hot(F.col("_rjk"), hot)), on(), how)
-    left_hot = lk.where(_is_hot(F.col("_jk"), hot))
-    right_hot = rk.where(_is_hot(F.col("_rjk"), hot))
-    if (semi_like and condition is None) or right_hot.count() <= max_broadcast_rows:
-        # Without an extra condition, the hot side of a semi or anti join is at most
-        # len(hot) distinct keys; otherwise its size has just been counted.
-        hot_part = left_hot.join(F.broadcast(right_hot), on(), how)
-    else:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in left_hot.columns]), F.lit(salt_buckets))
-        spread = right_hot.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        hot_part = left_hot.withColumn("_salt", salt).join(spread, on(F.col("_salt") == F.col("_rsalt")), how)
-        hot_part = hot_part.drop("_salt", "_rsalt")
-    return _drop_keys(cold.unionByName(hot_part))
-
-
-def _drop_keys(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in ("_jk", "_rjk") if c in df.columns])
+    spread = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in left.columns)), F.lit(salts)).cast("int")
+    lk = lk.withColumn("_salt", F.when(F.col("_jk").isNull() | is_hot(F.col("_jk")), spread).otherwise(0))
+    rk = right.withColumn("_rjk", col_of(right_key)).where(F.col("_rjk").isNotNull())
+    if how in ("left_semi", "left_anti") and condition is None:
+        rk = rk.select("_rjk").distinct()
+    salted = F.when(is_hot(F.col("_rjk")), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    rk = rk.withColumn("_rsalt", F.explode(salted))
+    on = (F.col("_jk") == F.col("_rjk")) & (F.col("_salt") == F.col("_rsalt"))
+    joined = lk.join(rk, on if condition is None else on & condition, how)
+    return joined.drop("_jk", "_rjk", "_salt", "_rsalt")
 
 
 def enrich_left(df: DataFrame, lookup: DataFrame, df_key: Column | str, lookup_key: Column | str) -> DataFrame:
@@ -132,17 +92,17 @@ def missing_keys(
 
     ``nulls="sql"`` follows SQL ``NOT IN``: a NULL parent key empties the result, and a
     NULL child key is returned only when the parent has no rows.  ``nulls="report"``
-    ignores NULL parent keys and returns NULL child keys as missing.  The NULL and
-    empty guards are scalar subqueries on the parent, so the whole check stays one plan.
+    ignores NULL parent keys and returns NULL child keys as missing.
+
+    The parent is read once, for its distinct keys.  They are checkpointed in the shared
+    folder, and the check for NULL or no keys looks at them alone.
     """
-    child_key = col_of(key)
-    pk = col_of(parent_key)
-    keys = parent.select(pk.alias("_pk")).where(F.col("_pk").isNotNull())
-    tagged = df.withColumn("_ck", child_key)
-    anti = skew_aware_join(tagged, keys, F.col("_ck"), F.col("_pk"), "left_anti")
-    if nulls == "report":
-        return anti.drop("_ck")
-    parent_nulls = parent.select(F.count_if(pk.isNull())).scalar()
-    parent_rows = parent.select(F.count(F.lit(1))).scalar()
-    keep = (parent_nulls == F.lit(0)) & (F.col("_ck").isNotNull() | (parent_rows == F.lit(0)))
-    return anti.where(keep).drop("_ck")
+    shared_dir(df.sparkSession)
+    keys = parent.select(col_of(parent_key).alias("_pk")).distinct().checkpoint()
+    if nulls == "sql":
+        if keys.isEmpty():
+            return df
+        if not keys.where(F.col("_pk").isNull()).isEmpty():
+            return df.where(F.lit(False))
+        df = df.where(col_of(key).isNotNull())
+    return skew_aware_join(df, keys, key, "_pk", "left_anti")

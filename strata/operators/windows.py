@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import shared_dir
+
 
 def asc_nulls_last(cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
@@ -33,18 +35,16 @@ def close_validity(df: DataFrame, group: Column | str, start_col: str, tie_break
 def surrogate_key(df: DataFrame, order_by: list[Column], name: str) -> DataFrame:
     """Number all rows 1..N without gaps in the global order ``order_by``.
 
-    No single task ever sees all rows.  The rows are range-partitioned and sorted by the
-    order key; each row's position inside its partition comes from
-    ``monotonically_increasing_id`` (partition index in the upper bits, position in the
-    lower 33 bits).  A running sum over the per-partition row counts -- one row per
-    partition, so its size is bounded by the partition count -- is broadcast back as the
-    partition's offset.  Both uses of the sorted rows share one exchange in the plan, so
-    offsets and positions come from the same partitioning.  Rows that tie on the whole
-    order key are identical, so which of them gets which number does not change the
-    result.
+    No single task ever sees all rows.  They are range-partitioned, sorted by the order key
+    and checkpointed in the shared folder, which fixes each row's partition and position.
+    ``monotonically_increasing_id`` then gives both (the partition in the upper bits, the
+    position in the lower 33).  A running sum over the partitions' row counts, one row per
+    partition, is broadcast back as the partition's offset.  Rows that tie on the order key
+    are numbered as they were stored.
     """
+    shared_dir(df.sparkSession)
     pos_bits = 33
-    ordered = df.orderBy(*order_by).withColumn("_sk_id", F.monotonically_increasing_id())
+    ordered = df.orderBy(*order_by).checkpoint().withColumn("_sk_id", F.monotonically_increasing_id())
     ordered = ordered.withColumns(
         {
             "_sk_part": F.shiftright("_sk_id", pos_bits),

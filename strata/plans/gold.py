@@ -95,22 +95,16 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     Every sale maps to the current product version.  Unmatched sales keep a NULL key;
     a sale matching two dimension rows appears once per match.  Both lookups go through
     ``skew_aware_join``, so a product or customer on a large share of the lines does not
-    land in one task.  Hot keys of both lookups are found on a sample of the sales scan.
+    land in one task.
     """
     prod = products.select("product_key", "product_number")
     cust = customers.select("customer_key", F.col("customer_id").alias("_customer_id"))
-    # Sampled only when a dimension is too large to broadcast whole.
-    def hot_products():
-        return hot_keys(sales, match_key("sls_prd_key"))
-
-    def hot_customers():
-        return hot_keys(sales, F.col("sls_cust_id"))
-
     with_product = skew_aware_join(
-        sales, prod, match_key("sls_prd_key"), match_key("product_number"), "left", hot=hot_products
+        sales, prod, match_key("sls_prd_key"), match_key("product_number"), "left"
     )
     with_customer = skew_aware_join(
-        with_product, cust, F.col("sls_cust_id"), F.col("_customer_id"), "left", hot=hot_customers
+        with_product, cust, F.col("sls_cust_id"), F.col("_customer_id"), "left",
+        hot=hot_keys(sales, "sls_cust_id"),
     )
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),

@@ -104,7 +104,9 @@ def repeat_purchase_features(sales: DataFrame, customers: DataFrame, cutoff: dat
         F.coalesce(F.col("marital_status"), F.lit("n/a")).alias("marital_status"),
         F.coalesce(F.col("country"), F.lit("n/a")).alias("country"),
         F.coalesce(F.datediff(F.lit(cutoff), F.col("birth_date")) / 365.25, F.lit(-1.0)).alias("age_years"),
-    ).dropDuplicates(["sls_cust_id"])
+    )
+    # A customer with several rows gets the first in a total order, the same in every run.
+    demo = demo.groupBy("sls_cust_id").agg(F.min(F.struct(*demo.columns[1:])).alias("d")).select("sls_cust_id", "d.*")
     return (
         behaviour.join(demo, "sls_cust_id", "left")
         .join(label, "sls_cust_id", "left")
@@ -158,7 +160,7 @@ def repeat_purchase_model(
 def monthly_demand(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Units and revenue per category and month; sales without a product or category
     fall in category NULL."""
-    prod = products.select(match_key("product_number").alias("_pn"), "category").dropDuplicates(["_pn"])
+    prod = products.groupBy(match_key("product_number").alias("_pn")).agg(F.min("category").alias("category"))
     lines = sales.where(F.col("sls_order_dt").isNotNull()).select(
         match_key("sls_prd_key").alias("_pn"), "sls_order_dt", "sls_quantity", "sls_sales"
     )
@@ -168,21 +170,29 @@ def monthly_demand(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def monthly_demand_forecast(sales: DataFrame, products: DataFrame, horizon: int = 6, history_months: int = 36) -> DataFrame:
+def _join_nullable(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join in which a NULL key matches NULL."""
+    named = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [left[k].eqNullSafe(named[f"_{k}"]) for k in keys]
+    return left.join(named, same, how).drop(*(f"_{k}" for k in keys))
+
+
+def monthly_demand_forecast(sales: DataFrame, products: DataFrame, horizon: int = 6, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Forecast units and revenue per category for the ``horizon`` months after the
     last month with sales.
 
-    Per category: a least-squares linear trend over the last ``history_months`` months
-    (closed form from grouped sums), times a calendar-month seasonal factor (mean ratio
+    Sales dated after ``as_of`` are typing errors and move nothing.  Sales without a
+    category are forecast as category NULL.  Per category: a least-squares linear trend
+    over the whole history (closed form from grouped sums), times a calendar-month seasonal factor (mean ratio
     of actual to trend in that calendar month, 1 when unseen)."""
-    demand = monthly_demand(sales, products)
+    demand = monthly_demand(sales.where(F.col("sls_order_dt") <= F.lit(as_of)), products)
     last_month = demand.agg(F.max("month")).first()[0]
     if last_month is None:
         return sales.sparkSession.createDataFrame(
             [], "category string, month date, units_forecast double, revenue_forecast double"
         )
     t = F.months_between("month", F.lit(last_month)).cast("int")
-    recent = demand.withColumn("t", t).where(F.col("t") > -history_months)
+    recent = demand.withColumn("t", t)
     fits = []
     for measure in ("units", "revenue"):
         y = F.col(measure)
@@ -195,8 +205,8 @@ def monthly_demand_forecast(sales: DataFrame, products: DataFrame, horizon: int
         fit = agg.select("category", slope.alias(f"{measure}_slope"),
                          ((F.col("sy") - slope * F.col("st")) / F.col("n")).alias(f"{measure}_intercept"))
         fits.append(fit)
-    params = fits[0].join(fits[1], "category")
-    with_trend = recent.join(params, "category").select(
+    params = _join_nullable(fits[0], fits[1], ["category"], "inner")
+    with_trend = _join_nullable(recent, params, ["category"], "inner").select(
         "category",
         F.month("month").alias("moy"),
         (F.col("units") / F.nullif(F.col("units_intercept") + F.col("units_slope") * F.col("t"), F.lit(0.0))).alias("u_ratio"),
@@ -206,7 +216,7 @@ def monthly_demand_forecast(sales: DataFrame, products: DataFrame, horizon: int
     future = params.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("t")).withColumn(
         "month", F.add_months(F.lit(last_month), F.col("t"))
     ).withColumn("moy", F.month("month"))
-    out = future.join(seasonal, ["category", "moy"], "left")
+    out = _join_nullable(future, seasonal, ["category", "moy"], "left")
     units = (F.col("units_intercept") + F.col("units_slope") * F.col("t")) * F.coalesce("u_season", F.lit(1.0))
     revenue = (F.col("revenue_intercept") + F.col("revenue_slope") * F.col("t")) * F.coalesce("r_season", F.lit(1.0))
     return out.select(

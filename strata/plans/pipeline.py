@@ -10,6 +10,7 @@ uninterrupted run.
 from __future__ import annotations
 
 import hashlib
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
@@ -21,7 +22,7 @@ from strata.sources import feeds
 from strata.sources.bronze import split_rows
 from strata.sources.schemas import SOURCE_TABLES
 from strata.sources.storage import TableStore
-from strata.sources.tables import read_source
+from strata.sources.tables import read_typed, table_path
 
 GOLD_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
 
@@ -36,9 +37,15 @@ def _in_parallel(fn, items):
         return list(pool.map(fn, items))
 
 
-def run_id_for(source_dir: str, as_of: date, load_ts: datetime) -> str:
-    """A stable id of one load: same inputs and parameters, same id."""
-    return hashlib.sha1(f"{source_dir}|{as_of.isoformat()}|{load_ts.isoformat()}".encode()).hexdigest()[:16]
+def run_id_for(spark: SparkSession, source_dir: str, as_of: date, load_ts: datetime) -> str:
+    """A stable id of one load: same source files and parameters, same id.
+
+    Files count by name, size and time of change, so a replaced extract is another load."""
+    paths = [table_path(source_dir, table) for table in SOURCE_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    text = f"{source_dir}|{tuple(state)}|{as_of.isoformat()}|{load_ts.isoformat()}"
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def _reuse(store: TableStore, layer: str, table: str, run_id: str, resume: bool) -> str | None:
@@ -51,40 +58,47 @@ def load_bronze(spark: SparkSession, source_dir: str, store: TableStore, run_id:
 
     Returns ``(table_name, rows_read, rows_loaded, rows_rejected)``."""
     def load(table: str) -> tuple:
-        tagged = split_rows(read_source(spark, source_dir, table))
         rejects_path = f"{store.root}/bronze_rejects/{table}/{run_id}"
-        if _reuse(store, "bronze", table, run_id, resume):
-            loaded = store.read("bronze", table).count()
-            rejected = spark.read.parquet(rejects_path).count()
-        else:
+
+        def build() -> DataFrame:
+            tagged = split_rows(read_typed(spark, source_dir, table))
             row_text = F.to_json(F.struct(*[F.col(c) for c in tagged.columns if c != "_reject"]))
             tagged.where(F.col("_reject").isNotNull()).select(
                 F.lit(table).alias("feed"), F.col("_reject").alias("reason"), row_text.alias("row")
             ).write.mode("overwrite").parquet(rejects_path)
-            # Both counts come from the written files' footers, not from another scan.
-            rejected = spark.read.parquet(rejects_path).count()
-            loaded = store.write("bronze", table, tagged.where(F.col("_reject").isNull()).drop("_reject"), run_id).rows
+            return tagged.where(F.col("_reject").isNull()).drop("_reject", "_misfit")
+
+        if not _reuse(store, "bronze", table, run_id, resume):
+            store.write("bronze", table, build, run_id)
+        # Both counts come from the written files' footers, not from another scan.
+        rejected = spark.read.parquet(rejects_path).count()
+        loaded = store.read("bronze", table, run_id).count()
         return (table, loaded + rejected, loaded, rejected)
 
     out = _in_parallel(load, SOURCE_TABLES)
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 
 
+def _of_run(store: TableStore, layer: str, table: str, run_id: str) -> DataFrame:
+    return store.read(layer, table, run_id if store.location(layer, table, run_id) else None)
+
+
 def load_silver(
     spark: SparkSession, store: TableStore, run_id: str, as_of: date = DEFAULT_AS_OF,
     load_ts: datetime = DEFAULT_LOAD_TS, resume: bool = False,
 ) -> DataFrame:
-    """Rebuild the six silver tables from the current bronze tables.
+    """Rebuild the six silver tables from the bronze tables of the same run, or from the
+    current ones if this run loaded none.
 
     Returns ``(table_name, rows_in, rows_out)``."""
-    bronze = {t: store.read("bronze", t) for t in SOURCE_TABLES}
-    built = silver.build_silver(bronze, as_of, load_ts)
+    bronze = {t: _of_run(store, "bronze", t, run_id) for t in SOURCE_TABLES}
     def load(table: str) -> tuple:
         rows_in = bronze[table].count()
         if _reuse(store, "silver", table, run_id, resume):
-            rows_out = store.read("silver", table).count()
+            rows_out = store.read("silver", table, run_id).count()
         else:
-            rows_out = store.write("silver", table, built[table], run_id).rows
+            build = lambda: silver.build_silver(bronze, as_of, load_ts)[table]
+            rows_out = store.write("silver", table, build, run_id).rows
         return (table, rows_in, rows_out)
 
     out = _in_parallel(load, SOURCE_TABLES)
@@ -93,26 +107,29 @@ def load_silver(
 
 def load_gold(spark: SparkSession, store: TableStore, run_id: str, resume: bool = False) -> DataFrame:
     """Store the dimensions, then the fact built from the stored dimensions, and publish
-    ``gold.dim_customers``, ``gold.dim_products`` and ``gold.fact_sales``.
+    the tables of all layers under their names, such as ``silver.crm_cust_info`` and
+    ``gold.fact_sales``.
 
     Returns ``(object_name, row_count)``."""
-    s = {t: store.read("silver", t) for t in SOURCE_TABLES}
+    s = {t: _of_run(store, "silver", t, run_id) for t in SOURCE_TABLES}
     builds = {
         "dim_customers": lambda: gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
         "dim_products": lambda: gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
         "fact_sales": lambda: gold.fact_sales(
-            s["crm_sales_details"], store.read("gold", "dim_products"), store.read("gold", "dim_customers")
+            s["crm_sales_details"], store.read("gold", "dim_products", run_id), store.read("gold", "dim_customers", run_id)
         ),
     }
     def load(name: str) -> tuple:
         if _reuse(store, "gold", name, run_id, resume):
-            return (name, store.read("gold", name).count())
-        return (name, store.write("gold", name, builds[name](), run_id).rows)
+            return (name, store.read("gold", name, run_id).count())
+        return (name, store.write("gold", name, builds[name], run_id).rows)
 
     # Dimensions first (in parallel), then the fact built from the stored dimensions.
     out = _in_parallel(load, GOLD_OBJECTS[:2]) + [load("fact_sales")]
-    for name in GOLD_OBJECTS:
-        store.publish("gold", name)
+    for layer, names in (("bronze", SOURCE_TABLES), ("silver", SOURCE_TABLES), ("gold", GOLD_OBJECTS)):
+        for name in names:
+            if store.location(layer, name):
+                store.publish(layer, name)
     return spark.createDataFrame(out, "object_name string, row_count bigint")
 
 
@@ -120,12 +137,13 @@ class StoredLayers:
     """The stored bronze, silver and gold tables of a store, under the names the quality
     suite expects."""
 
-    def __init__(self, store: TableStore, as_of: date):
+    def __init__(self, store: TableStore, as_of: date, run_id: str):
         self.store = store
         self.as_of = as_of
+        self.run_id = run_id
 
     def loaded(self, table: str) -> DataFrame:
-        return self.store.read("bronze", table)
+        return _of_run(self.store, "bronze", table, self.run_id)
 
     def __getattr__(self, name: str) -> DataFrame:
         silver_names = {
@@ -137,15 +155,15 @@ class StoredLayers:
             "categories": "erp_px_cat_g1v2",
         }
         if name in silver_names:
-            return self.store.read("silver", silver_names[name])
+            return _of_run(self.store, "silver", silver_names[name], self.run_id)
         if name in GOLD_OBJECTS:
-            return self.store.read("gold", name)
+            return _of_run(self.store, "gold", name, self.run_id)
         raise AttributeError(name)
 
 
 def run_quality(spark: SparkSession, store: TableStore, run_id: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Run the check suite on the stored layers and store the report."""
-    report = quality.quality_report(quality.all_checks(StoredLayers(store, as_of)))
+    report = quality.quality_report(quality.all_checks(StoredLayers(store, as_of, run_id)))
     path = f"{store.root}/quality/quality_report/{run_id}"
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -158,9 +176,14 @@ def refresh_warehouse(
     """Run bronze, silver and gold loads and the quality report in order.
 
     Returns ``(step, status, tables_written)``; a step runs only after its predecessor
-    succeeded."""
+    succeeded.  The report is written last and so marks a finished run: only an unfinished
+    one is resumed, and another refresh of the same sources loads everything again.  What
+    made a step fail stands in the load audit and in the log."""
     store = TableStore(spark, root)
-    run_id = run_id_for(source_dir, as_of, load_ts)
+    source_state, attempt = run_id_for(spark, source_dir, as_of, load_ts), 0
+    while store.exists(f"{store.root}/quality/quality_report/{source_state}-{attempt}/_SUCCESS"):
+        attempt += 1
+    run_id = f"{source_state}-{attempt}"
     steps = [
         ("bronze", len(SOURCE_TABLES), lambda: load_bronze(spark, source_dir, store, run_id, resume)),
         ("silver", len(SOURCE_TABLES), lambda: load_silver(spark, store, run_id, as_of, load_ts, resume)),
@@ -176,6 +199,7 @@ def refresh_warehouse(
                 out.append((step, "succeeded", n_tables))
                 continue
             except Exception:
+                logging.getLogger(__name__).exception("the %s load failed", step)
                 ok = False
         out.append((step, "failed", 0))
     return spark.createDataFrame(out, "step string, status string, tables_written int")

@@ -31,12 +31,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output, from ``spark.checkpoint.dir``.
 
     On a cluster this names shared storage that every executor can reach.  Only when the
-    session has none (a local test session) is a private folder created and registered.
+    session has none and runs on this machine alone is a private folder created and
+    registered; on a cluster that would lose data, so it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="strata-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if not spark.sparkContext.getCheckpointDir():

@@ -1,9 +1,8 @@
 """The bronze acceptance rule: which source rows the warehouse loads.
 
 A row is good when every value fits its declared type and no text value is longer than
-``TEXT_WIDTH`` characters (code points, spaces counted).  Typed sources already fit their
-types, so for them only the width rule can reject; text feeds are typed first by
-``strata.sources.feeds``.
+``TEXT_WIDTH`` characters (code points, spaces counted).  ``strata.sources.tables`` marks
+values outside their types; text feeds are typed first by ``strata.sources.feeds``.
 """
 
 from __future__ import annotations
@@ -20,15 +19,17 @@ def text_columns(df: DataFrame) -> list[str]:
 
 
 def reject_reason(df: DataFrame, max_width: int = TEXT_WIDTH) -> Column:
-    """``'width'`` for a row with an overlong text value, else NULL."""
-    cols = text_columns(df)
+    """``'type'`` for a row with a value outside its type, ``'width'`` for one with an
+    overlong text value, else NULL."""
+    cols = [c for c in text_columns(df) if c != "_misfit"]
+    misfit = F.col("_misfit").isNotNull() if "_misfit" in df.columns else F.lit(False)
     if not cols:
-        return F.lit(None).cast("string")
+        return F.when(misfit, F.lit("type"))
     too_wide = None
     for c in cols:
         cond = F.coalesce(F.length(F.col(c)) > max_width, F.lit(False))
         too_wide = cond if too_wide is None else too_wide | cond
-    return F.when(too_wide, F.lit("width"))
+    return F.when(misfit, F.lit("type")).when(too_wide, F.lit("width"))
 
 
 def good_rows(df: DataFrame, max_width: int = TEXT_WIDTH) -> DataFrame:

@@ -24,13 +24,15 @@ from strata.sources.schemas import bronze_schema
 SALES_TABLE = "crm_sales_details"
 
 
-def sales_stream(spark: SparkSession, feed_dir: str, file_glob: str = f"{SALES_TABLE}*.parquet",
+def sales_stream(spark: SparkSession, feed_dir: str, name_glob: str = f"{SALES_TABLE}*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw sales lines of ``feed_dir`` as a stream with the declared bronze schema."""
-    reader = spark.readStream.schema(bronze_schema(SALES_TABLE)).option("pathGlobFilter", file_glob)
+    """The raw sales lines of ``feed_dir`` as a stream with the declared bronze schema.
+
+    ``name_glob`` names single files or folders of part files, as Spark writes them."""
+    reader = spark.readStream.schema(bronze_schema(SALES_TABLE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(feed_dir)
+    return reader.parquet(f"{feed_dir.rstrip('/')}/{name_glob}")
 
 
 def _run(writer, checkpoint: str, trigger_once: bool = True):

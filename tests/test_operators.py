@@ -41,11 +41,9 @@ def test_skew_aware_join_equals_plain_join(spark):
         F.col("id").alias("v"),
     )
     right = spark.createDataFrame([(7, "a"), (7, "b"), (3, "c"), (None, "n"), (99, "z")], "rk long, w string")
-    # 10: the whole right side is broadcast; 3: hot rows broadcast, others shuffled;
-    # 0: hot rows go through the salted shuffle.
     for how in ["left", "inner", "left_anti", "left_semi"]:
-        for limit in (10, 3, 0):
-            got = skew_aware_join(left, right, F.col("k"), F.col("rk"), how, hot=[7], max_broadcast_rows=limit)
+        for hot in ([7], [], None):
+            got = skew_aware_join(left, right, F.col("k"), F.col("rk"), how, hot=hot)
             plain = left.join(right, F.col("k") == F.col("rk"), how)
             assert Counter(map(tuple, got.select(*plain.columns).collect())) == Counter(map(tuple, plain.collect()))
 
@@ -74,11 +72,23 @@ def test_frequent_itemsets_match_brute_force(spark):
     baskets = {
         "o1": {"A", "B", "C"}, "o2": {"A", "B"}, "o3": {"A", "C", "D"}, "o4": {"B", "C"},
         "o5": {"A", "B", "C", "D"}, "o6": {"A"}, "o7": {"A", "B", "C", "E"}, "o8": {"C", "D", "E"},
-        # A large order: handled by the candidate containment join when large_basket is small.
         "big": {"A", "B", "C", "D", "E", "F", "G"},
     }
     df = spark.createDataFrame([(o, i) for o, items in baskets.items() for i in items], "order string, item string")
     expected = _brute_itemsets(baskets, 3)
-    for large in (50, 4):
-        got = frequent_itemsets_by_count(df, 3, large_basket=large).collect()
-        assert {tuple(r["items"]): r["orders"] for r in got} == expected
+    got = frequent_itemsets_by_count(df, 3).collect()
+    assert {tuple(r["items"]): r["orders"] for r in got} == expected
+
+
+def test_pairs_of_a_large_order(spark):
+    items = [f"p{i:03d}" for i in range(300)]
+    df = spark.createDataFrame([(o, i) for o in ("a", "b") for i in items] + [("c", "p000")], "order string, item string")
+    got = frequent_itemsets_by_count(df, 2, max_size=2).groupBy(F.size("items").alias("n")).count().collect()
+    assert {r["n"]: r["count"] for r in got} == {1: 300, 2: 300 * 299 // 2}
+
+
+def test_surrogate_keys_with_columns_outside_the_order(spark):
+    df = spark.range(0, 200000).select((F.col("id") * 7919 % 1000).alias("x"), F.col("id").cast("string").alias("payload"))
+    keyed = surrogate_key(df, asc_nulls_last(["x"]), "k")
+    stats = keyed.agg(F.count_distinct("k"), F.min("k"), F.max("k"), F.count_distinct("payload")).first()
+    assert tuple(stats) == (200000, 1, 200000, 200000)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, pipeline
+from strata.sources.schemas import SOURCE_TABLES
 from strata.sources.storage import TableStore
 
 
@@ -36,7 +37,7 @@ def test_refresh_audits_every_table_and_publishes_views(spark, sf_small):
 def test_resume_and_reload_give_the_same_tables(spark, sf_small):
     root = tempfile.mkdtemp(prefix="wh-")
     store = TableStore(spark, root)
-    run_id = pipeline.run_id_for(sf_small, DEFAULT_AS_OF, DEFAULT_LOAD_TS)
+    run_id = pipeline.run_id_for(spark, sf_small, DEFAULT_AS_OF, DEFAULT_LOAD_TS) + "-0"
     # A run that stopped after bronze and silver.
     pipeline.load_bronze(spark, sf_small, store, run_id)
     pipeline.load_silver(spark, store, run_id)
@@ -56,6 +57,37 @@ def test_resume_and_reload_give_the_same_tables(spark, sf_small):
     assert counts["erp_loc_a101"] == resumed.read("bronze", "erp_loc_a101").count() > 0
 
 
+def test_refresh_loads_a_replaced_extract(spark, sf_small):
+    source, root = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="wh-")
+    for table in SOURCE_TABLES:
+        rows = spark.read.parquet(f"{sf_small}/{table}.parquet")
+        (rows.limit(50) if table == "crm_sales_details" else rows).write.parquet(f"{source}/{table}.parquet")
+    pipeline.refresh_warehouse(spark, source, root)
+    assert spark.table("silver.crm_sales_details").count() == 50
+    spark.read.parquet(f"{sf_small}/crm_sales_details.parquet").limit(80).write.mode("overwrite").parquet(
+        f"{source}/crm_sales_details.parquet"
+    )
+    pipeline.refresh_warehouse(spark, source, root)
+    assert spark.table("bronze.crm_sales_details").count() == spark.table("silver.crm_sales_details").count() == 80
+
+
+def test_misfit_values_are_rejected_and_broken_extracts_audited(spark, sf_small):
+    source, root = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="wh-")
+    for table in SOURCE_TABLES:
+        rows = spark.read.parquet(f"{sf_small}/{table}.parquet")
+        if table == "crm_prd_info":  # made up: one cost beyond the range of int
+            rows = rows.withColumn("prd_cost", F.when(F.col("prd_id") == rows.first()["prd_id"], F.lit(1 << 40)).otherwise(F.col("prd_cost")))
+        if table == "erp_loc_a101":  # made up: an extract without its key column
+            rows = rows.drop("cid")
+        rows.write.parquet(f"{source}/{table}.parquet")
+    steps = {r["step"]: r["status"] for r in pipeline.refresh_warehouse(spark, source, root).collect()}
+    assert steps == {"bronze": "failed", "silver": "failed", "gold": "failed", "quality": "failed"}
+    failed = pipeline.load_audit(TableStore(spark, root)).where("status = 'failed'").collect()
+    assert [(r["table_name"], "cid" in r["error_message"]) for r in failed] == [("erp_loc_a101", True)]
+    rejects = spark.read.parquet(f"{root}/bronze_rejects/crm_prd_info/*").where("reason = 'type'").collect()
+    assert rejects and all(str(1 << 40) in r["row"] for r in rejects)
+
+
 def test_failed_load_keeps_previous_version(spark, sf_small):
     root = tempfile.mkdtemp(prefix="wh-")
     store = TableStore(spark, root)

@@ -50,3 +50,11 @@ def test_alerts_equal_batch_orphans(spark, sf_small):
     got = Counter(map(tuple, jobs.stream_unknown_customer_alerts(spark, sf_small).collect()))
     want = Counter(map(tuple, jobs.orphan_sales_customers(spark, sf_small).collect()))
     assert got == want and sum(got.values()) > 0
+
+
+def test_stream_reads_an_extract_of_several_files(spark, sf_small):
+    raw = spark.read.parquet(f"{sf_small}/crm_sales_details.parquet")
+    base = tempfile.mkdtemp(prefix="stream-")
+    raw.repartition(3).write.parquet(f"{base}/crm_sales_details.parquet")
+    got = jobs.stream_silver_sales(spark, base)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, silver.silver_sales(raw).collect()))
