@@ -2,49 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import (
-    UNKNOWN,
-    decode,
-    not_after,
-    parse_yyyymmdd,
-    repaired_amount,
-    repaired_price,
-    standardize,
-    strip_spaces,
-)
-
-
-def project_rename(df: DataFrame, mapping: dict[str, str | Column]) -> DataFrame:
-    """Select columns under new names: ``{new_name: source column or expression}``."""
-    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(new) for new, src in mapping.items()])
-
-
-def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop rows without a business key."""
-    cond = None
-    for k in keys:
-        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    return df.where(cond)
-
-
-def trim_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Remove leading and trailing spaces (not tabs or carriage returns) from text columns."""
-    return df.withColumns({c: strip_spaces(c) for c in cols})
-
-
-def decode_values(df: DataFrame, col: str, mapping: dict[str, str], default: str = UNKNOWN) -> DataFrame:
-    """Replace a code column by its label; NULL and unknown codes give ``default``."""
-    return df.withColumn(col, decode(col, mapping, default))
-
-
-def standardize_values(df: DataFrame, col: str, synonyms: dict[str, str], blank: str = UNKNOWN) -> DataFrame:
-    """Map synonyms to one label and blanks to ``blank``; other values pass through."""
-    return df.withColumn(col, standardize(col, synonyms, blank))
+from strata.functions import UNKNOWN
 
 
 def category_of_key(key: Column | str, length: int = 5) -> Column:
@@ -59,48 +22,6 @@ def number_of_key(key: Column | str, start: int = 7) -> Column:
     return F.substr(key, F.lit(start))
 
 
-def split_key(df: DataFrame, col: str, category_col: str = "cat_id", number_col: str | None = None) -> DataFrame:
-    """Split a composite key into category id (characters 1-5, ``-`` to ``_``) and the
-    product number (character 7 onward, ``''`` if shorter)."""
-    number_col = number_col or col
-    return df.withColumns({category_col: category_of_key(col), number_col: number_of_key(col)})
-
-
-def strip_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    """Remove one leading ``prefix`` in any letter case, if present."""
-    c = F.col(col)
-    return df.withColumn(
-        col, F.when(F.upper(c).startswith(prefix.upper()), F.substr(c, F.lit(len(prefix) + 1))).otherwise(c)
-    )
-
-
-def remove_separator(df: DataFrame, col: str, sep: str = "-") -> DataFrame:
-    """Remove every ``sep`` from a column."""
-    return df.withColumn(col, F.replace(F.col(col), F.lit(sep), F.lit("")))
-
-
-def fill_missing(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
-    """Replace NULLs by per-column defaults; other values, negatives included, stay."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def parse_int_dates(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Turn ``yyyyMMdd`` integer columns into dates (NULL when invalid)."""
-    return df.withColumns({c: parse_yyyymmdd(c) for c in cols})
-
-
-def null_future_dates(df: DataFrame, col: str, as_of: date) -> DataFrame:
-    """A date after ``as_of`` becomes NULL; old dates stay."""
-    return df.withColumn(col, not_after(col, as_of))
-
-
-def repair_sales(df: DataFrame, amount: str = "sls_sales", qty: str = "sls_quantity", price: str = "sls_price") -> DataFrame:
-    """Repair amount and price from the original row values, in one projection."""
-    return df.withColumns(
-        {amount: repaired_amount(amount, qty, price), price: repaired_price(amount, qty, price)}
-    )
-
-
 def current_rows(df: DataFrame, end_col: str) -> DataFrame:
     """Keep only the open-ended version of each entity."""
     return df.where(F.col(end_col).isNull())

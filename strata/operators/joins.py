@@ -73,14 +73,6 @@ def skew_aware_join(
     return joined.drop("_jk", "_rjk", "_salt", "_rsalt")
 
 
-def enrich_left(df: DataFrame, lookup: DataFrame, df_key: Column | str, lookup_key: Column | str) -> DataFrame:
-    """Add a lookup's columns; unmatched rows get NULLs and repeated lookup keys repeat
-    rows.  The lookup key column itself is not added."""
-    lk = lookup.withColumn("_lk", col_of(lookup_key))
-    joined = df.join(lk, col_of(df_key) == F.col("_lk"), "left")
-    return joined.drop("_lk")
-
-
 def missing_keys(
     df: DataFrame,
     key: Column | str,

@@ -59,9 +59,3 @@ def bronze_schema(table: str) -> T.StructType:
     return schema_of(BRONZE_DDL[table])
 
 
-def silver_schema(table: str) -> T.StructType:
-    return schema_of(SILVER_DDL[table])
-
-
-def gold_schema(table: str) -> T.StructType:
-    return schema_of(GOLD_DDL[table])
