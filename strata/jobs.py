@@ -347,7 +347,7 @@ def ingest_location_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feeds.validate_feeds(read_table(spark, source_dir, "feed_lines"))
+    return pipeline.quarantine_feeds(read_table(spark, source_dir, "feed_lines"), new_work_dir(spark, "quarantine"))
 
 
 # Layer loads.  Each call loads into a fresh warehouse folder under the shared folder.
@@ -391,6 +391,17 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.load_audit(TableStore(spark, root))
 
 
+def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.publish_layers(spark, source_dir, _fresh_store(spark), _run_id(spark, source_dir))
+
+
+def location_drop_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _fresh_store(spark)
+    run_id = _run_id(spark, source_dir)
+    store.write("silver", "erp_loc_a101", Warehouse(spark, source_dir).locations, run_id)
+    return pipeline.merge_location_drop(spark, store, read_table(spark, source_dir, "feed_lines"), run_id)
+
+
 def upsert_customer_drop(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _fresh_store(spark)
     run_id = _run_id(spark, source_dir)

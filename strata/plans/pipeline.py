@@ -13,18 +13,24 @@ import hashlib
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.profile import column_fill
 from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, gold, quality, silver
 from strata.sources import feeds
 from strata.sources.bronze import split_rows
-from strata.sources.schemas import SOURCE_TABLES
+from strata.sources.schemas import BRONZE_DDL, SILVER_DDL, SOURCE_TABLES, schema_of
 from strata.sources.storage import TableStore
 from strata.sources.tables import read_typed, table_path
 
 GOLD_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
+LAYERS = {"bronze": SOURCE_TABLES, "silver": SOURCE_TABLES, "gold": GOLD_OBJECTS}
+
+# Load time of a feed drop that follows the default load by a day.
+DEFAULT_MERGE_TS = datetime(2025, 1, 2)
 
 # Independent tables of one layer are loaded as concurrent Spark jobs.
 PARALLEL_LOADS = 6
@@ -79,6 +85,54 @@ def load_bronze(spark: SparkSession, source_dir: str, store: TableStore, run_id:
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 
 
+def load_feed_files(spark: SparkSession, folder: str, store: TableStore, run_id: str) -> DataFrame:
+    """Load the six comma-separated source files of ``folder`` into typed bronze tables.
+
+    Lines with a wrong field count, a value outside its type or an overlong text go to the
+    reject table with their reason.  Returns how full each loaded column is, so that shifted
+    or missing fields show: ``(table_name, column_name, position, rows_loaded, filled, lowest,
+    highest)``."""
+    def load(table: str) -> DataFrame:
+        fields = feeds.table_fields(table)
+
+        def build() -> DataFrame:
+            lines = feeds.read_feed_files(spark, folder, table).withColumn("reason", feeds.reject_reason(fields))
+            lines.where(F.col("reason").isNotNull()).select(F.lit(table).alias("feed"), "reason", "line").write.parquet(
+                f"{store.root}/bronze_rejects/{table}/{run_id}"
+            )
+            return lines.where(F.col("reason").isNull()).select(*feeds.typed_columns(fields))
+
+        store.write("bronze", table, build, run_id)
+        return column_fill(store.read("bronze", table, run_id), table)
+
+    filled = reduce(DataFrame.unionByName, _in_parallel(load, SOURCE_TABLES))
+    return filled.withColumnRenamed("row_count", "rows_loaded").drop("data_type")
+
+
+def create_layers(spark: SparkSession, store: TableStore, run_id: str) -> None:
+    """Set up the bronze and silver tables, empty and with their declared types, under their names."""
+    tables = [(layer, t, ddl[t]) for layer, ddl in (("bronze", BRONZE_DDL), ("silver", SILVER_DDL)) for t in SOURCE_TABLES]
+    _in_parallel(lambda t: store.write(t[0], t[1], spark.createDataFrame([], schema_of(t[2])), run_id), tables)
+    for layer, table, _ in tables:
+        store.publish(layer, table)
+
+
+def publish_layers(spark: SparkSession, source_dir: str, store: TableStore, run_id: str) -> DataFrame:
+    """Set up all layers, load them, and describe every table as found under its published name.
+
+    Returns ``(layer, table_name, column_name, position, data_type, row_count, filled)``."""
+    create_layers(spark, store, f"{run_id}-empty")
+    load_bronze(spark, source_dir, store, run_id)
+    load_silver(spark, store, run_id)
+    load_gold(spark, store, run_id)
+    found = [
+        column_fill(spark.table(f"{layer}.{name}"), name).select(F.lit(layer).alias("layer"), "*")
+        for layer, names in LAYERS.items()
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, found).drop("lowest", "highest")
+
+
 def _of_run(store: TableStore, layer: str, table: str, run_id: str) -> DataFrame:
     return store.read(layer, table, run_id if store.location(layer, table, run_id) else None)
 
@@ -126,7 +180,7 @@ def load_gold(spark: SparkSession, store: TableStore, run_id: str, resume: bool
 
     # Dimensions first (in parallel), then the fact built from the stored dimensions.
     out = _in_parallel(load, GOLD_OBJECTS[:2]) + [load("fact_sales")]
-    for layer, names in (("bronze", SOURCE_TABLES), ("silver", SOURCE_TABLES), ("gold", GOLD_OBJECTS)):
+    for layer, names in LAYERS.items():
         for name in names:
             if store.location(layer, name):
                 store.publish(layer, name)
@@ -212,6 +266,30 @@ def load_audit(store: TableStore) -> DataFrame:
     )
 
 
+def quarantine_feeds(feed_lines: DataFrame, path: str, max_rejected: int | None = None) -> DataFrame:
+    """Write the feed lines that do not fit their layout to ``path`` and return them.
+
+    More than ``max_rejected`` of them fail the load, after they are written for inspection."""
+    feeds.validate_feeds(feed_lines).write.parquet(path)
+    rejected = feed_lines.sparkSession.read.parquet(path)
+    if max_rejected is not None and (found := rejected.count()) > max_rejected:
+        raise ValueError(f"{found} feed lines rejected, {max_rejected} allowed; see {path}")
+    return rejected
+
+
+def merge_location_drop(
+    spark: SparkSession, store: TableStore, feed_lines: DataFrame, run_id: str, merge_ts: datetime = DEFAULT_MERGE_TS,
+    max_rejected: int | None = None,
+) -> DataFrame:
+    """Merge the accepted rows of a location feed drop into the stored silver locations, as a
+    new, audited version; rejected lines go to a quarantine table."""
+    rejected = quarantine_feeds(feed_lines, f"{store.root}/quarantine/feed_lines/{run_id}-locations", max_rejected)
+    accepted = feeds.ingest_location_feed(feed_lines).join(rejected, ["feed", "line_no"], "left_anti")
+    merged = silver.merge_location_drop(store.read("silver", "erp_loc_a101"), accepted, merge_ts)
+    store.write("silver", "erp_loc_a101", merged, f"{run_id}-drop")
+    return store.read("silver", "erp_loc_a101")
+
+
 def upsert_customer_drop(
     spark: SparkSession, store: TableStore, feed_lines: DataFrame, run_id: str, load_ts: datetime = DEFAULT_LOAD_TS,
 ) -> DataFrame:
@@ -220,13 +298,8 @@ def upsert_customer_drop(
     Rejected lines are written to a quarantine table; the merged table is stored as a
     new, audited version of silver customers, so readers see either the old or the new
     table, never a partial one."""
-    rejected = feeds.validate_feeds(feed_lines)
-    rejected.write.mode("overwrite").parquet(f"{store.root}/quarantine/feed_lines/{run_id}")
-    accepted = feeds.ingest_customer_feed(feed_lines).join(
-        spark.read.parquet(f"{store.root}/quarantine/feed_lines/{run_id}").select("feed", "line_no"),
-        ["feed", "line_no"],
-        "left_anti",
-    )
+    rejected = quarantine_feeds(feed_lines, f"{store.root}/quarantine/feed_lines/{run_id}-customers")
+    accepted = feeds.ingest_customer_feed(feed_lines).join(rejected, ["feed", "line_no"], "left_anti")
     merged = silver.merge_customer_drop(store.read("silver", "crm_cust_info"), accepted, load_ts)
     store.write("silver", "crm_cust_info", merged, run_id + "-drop")
     return store.read("silver", "crm_cust_info")

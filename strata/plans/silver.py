@@ -18,6 +18,7 @@ from strata.functions import (
     MARITAL_STATUS_CODES,
     PRODUCT_LINE_CODES,
     decode,
+    match_key,
     not_after,
     parse_yyyymmdd,
     repaired_amount,
@@ -241,6 +242,21 @@ def silver_ctes() -> str:
     )
 
 
+def merge_location_drop(existing: DataFrame, drop_rows: DataFrame, merge_ts: datetime) -> DataFrame:
+    """Merge a parsed location feed drop into silver locations.
+
+    ``drop_rows`` are parsed, accepted feed rows (with ``feed`` and ``line_no``).  The last
+    line of an id, by feed and line number, is cleansed like ``silver_locations`` and takes
+    the place of all existing rows with that id; all other rows stay as they are.
+    """
+    key = match_key(F.replace(F.col("cid"), F.lit("-"), F.lit("")))
+    newest = latest_per_key(
+        drop_rows.where(F.col("cid").isNotNull()).withColumn("_key", key), ["_key"], [F.col("feed").desc(), F.col("line_no").desc()]
+    )
+    kept = existing.join(newest.select("_key"), match_key("cid") == F.col("_key"), "left_anti")
+    return kept.unionByName(silver_locations(newest, merge_ts))
+
+
 def merge_customer_drop(existing: DataFrame, drop_rows: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Merge a parsed customer feed drop into silver customers.
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
+import pytest
+
+from strata.plans import pipeline
 from strata.sources import feeds
+from strata.sources.schemas import BRONZE_DDL, GOLD_DDL, SILVER_DDL, SOURCE_TABLES, schema_of
+from strata.sources.storage import TableStore
 
 LINES = [
     ("crm/cust_info_000.csv", 1, "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date\r"),
@@ -56,3 +61,79 @@ def test_validation_reasons(spark):
         ("erp", 3): "field_count",
         ("erp", 4): "field_count",
     }
+
+
+def test_quarantine_keeps_rejects_and_enforces_the_limit(spark, tmp_path):
+    assert pipeline.quarantine_feeds(_lines(spark), f"{tmp_path}/allowed", max_rejected=8).count() == 8
+    with pytest.raises(ValueError, match="8 feed lines rejected"):
+        pipeline.quarantine_feeds(_lines(spark), f"{tmp_path}/refused", max_rejected=7)
+    assert spark.read.parquet(f"{tmp_path}/refused").count() == 8
+
+
+def test_location_drop_replaces_every_row_of_its_ids(spark, tmp_path):
+    # Customers and countries are made up for the test.
+    old, merged = datetime(2025, 1, 1), datetime(2025, 1, 2)
+    existing = [("CU1", "Germany", old), ("cu1 ", "France", old), ("CU2", "France", old), ("CU2", "France", old), (None, "France", old)]
+    drop = [
+        ("erp/loc_a101_000.csv", 1, "cid,cntry\r"),
+        ("erp/loc_a101_000.csv", 9, "CU-1,DE\r"),
+        ("erp/loc_a101_001.csv", 2, "CU-3,US\r"),
+        ("erp/loc_a101_001.csv", 3, "CU-1,\r"),
+        ("erp/loc_a101_001.csv", 4, "CU-2,DE,extra\r"),
+        ("erp/loc_a101_001.csv", 5, ",DE\r"),
+    ]
+    store = TableStore(spark, str(tmp_path))
+    store.write("silver", "erp_loc_a101", spark.createDataFrame(existing, "cid string, cntry string, dwh_load_date timestamp_ntz"), "old")
+    lines = spark.createDataFrame(drop, "feed string, line_no bigint, line string")
+    want = sorted([("CU1", "n/a", merged), ("CU3", "United States", merged), *existing[2:]], key=str)
+    for run in ("first", "again"):
+        got = pipeline.merge_location_drop(spark, store, lines, run)
+        assert sorted(map(tuple, got.collect()), key=str) == want
+
+
+# Contents of source files, made up for the test; what is not given here has a header only.
+FILES = {
+    "crm_prd_info": [
+        "a,b,c,d,e,f,g\r\n7,AC-BR-X1, Rack,12,R ,2020-01-01,\r\n8,AC-BR-X2,\"Bell,99999999999,M,2020-01-01,\r\n",
+        "a,b,c,d,e,f,g\r\n\r\n9,AC-BR-X3,Ägir,-3,,2020-02-30,\r\n7,AC-BR-X1, Rack,12,R ,2020-01-01,\r\n10,AC-BR-X4,Lamp\r\n",
+    ],
+    "erp_loc_a101": ["cid,cntry\r\nCU-1,\r\n,\r\nCU-2," + "x" * 51 + "\r\nCU-3,a,b\r\n"],
+}
+
+
+@pytest.mark.parametrize("joined", [False, True])
+def test_source_files_load_by_position(spark, tmp_path, joined):
+    for table in SOURCE_TABLES:
+        header = ",".join(name for name, _ in feeds.table_fields(table)) + "\r\n"
+        parts = FILES.get(table, [header])
+        if joined:
+            parts = [parts[0] + "".join(p.split("\r\n", 1)[1] for p in parts[1:])]
+            (tmp_path / f"{table}.csv").write_text(parts[0], newline="")
+            continue
+        (tmp_path / f"{table}.csv").mkdir()
+        for i, part in enumerate(parts):
+            (tmp_path / f"{table}.csv" / f"part-{i}.csv").write_text(part, newline="")
+    store = TableStore(spark, f"{tmp_path}/warehouse")
+    for run in ("first", "second"):
+        got = {(r.table_name, r.column_name): tuple(r)[2:] for r in pipeline.load_feed_files(spark, str(tmp_path), store, run).collect()}
+        assert len(got) == sum(len(feeds.table_fields(t)) for t in SOURCE_TABLES)
+        assert got["crm_prd_info", "prd_nm"] == (3, 2, 2, " Rack", " Rack")
+        assert got["crm_prd_info", "prd_cost"] == (4, 2, 2, "12", "12")
+        assert got["crm_prd_info", "prd_end_dt"] == (7, 2, 0, None, None)
+        assert got["erp_loc_a101", "cid"] == (1, 2, 1, "CU-1", "CU-1")
+        assert got["crm_sales_details", "sls_price"] == (9, 0, 0, None, None)
+        rejects = spark.read.parquet(*(f"{store.root}/bronze_rejects/{t}/{run}" for t in FILES)).collect()
+        assert sorted((r.reason, r.line[:12]) for r in rejects) == [
+            ("field_count", "10,AC-BR-X4,"), ("field_count", "CU-3,a,b"), ("type", "8,AC-BR-X2,\""), ("type", "9,AC-BR-X3,Ä"), ("width", "CU-2,xxxxxxx"),
+        ]
+    assert sorted(store.audit().groupBy("table_name", "status").count().collect()) == [(t, "succeeded", 2) for t in sorted(SOURCE_TABLES)]
+
+
+def test_published_tables_have_their_declared_types(spark, sf_small, tmp_path):
+    found = pipeline.publish_layers(spark, sf_small, TableStore(spark, str(tmp_path)), "run").collect()
+    assert len(found) == 101
+    for layer, ddl in (("bronze", BRONZE_DDL), ("silver", SILVER_DDL), ("gold", GOLD_DDL)):
+        for table, columns in ddl.items():
+            types = [(r.column_name, r.data_type) for r in found if (r.layer, r.table_name) == (layer, table)]
+            assert types == [(f.name, f.dataType.simpleString()) for f in schema_of(columns).fields]
+            assert {r.row_count for r in found if (r.layer, r.table_name) == (layer, table)} == {spark.table(f"{layer}.{table}").count()}
