@@ -23,6 +23,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 REMEMBERED = 250_000
 # Parts of up to so many bytes are not halved, and up to so many are remembered.
 LEAF, RECURRING = 4, 8
+# Texts whose results a task hands over at a time.
+PORTION = 500
 # Up to this length, looking at all pairs again is quicker than keeping them in order.
 SHORT = 24
 
@@ -150,6 +152,13 @@ def _shared(spark: SparkSession, ranks: dict[bytes, int]):
     return spark.sparkContext.broadcast(ranks), key
 
 
+def _portions(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows in smaller series, so that a task holds few results at once."""
+    for rows in batches:
+        for start in range(0, len(rows), PORTION):
+            yield rows[start : start + PORTION]
+
+
 def encode_texts(spark: SparkSession, text: Column | str, ranks: dict[bytes, int]) -> Column:
     """Token ids (array of int) of a text column; a null text is an empty one."""
     table, key = _shared(spark, ranks)
@@ -157,7 +166,7 @@ def encode_texts(spark: SparkSession, text: Column | str, ranks: dict[bytes, int
     @F.pandas_udf("array<int>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = _tokenizer(table.value, key).encode
-        for texts in batches:
+        for texts in _portions(batches):
             yield pd.Series([encode(t or "") for t in texts], dtype=object)
 
     return encoded(text)
@@ -170,7 +179,7 @@ def decode_ids(spark: SparkSession, ids: Column | str, ranks: dict[bytes, int])
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         decode = _tokenizer(table.value, key).decode
-        for lists in batches:
+        for lists in _portions(batches):
             yield pd.Series([b"" if ids is None else decode(ids.tolist()) for ids in lists], dtype=object)
 
     return decoded(ids)
@@ -183,7 +192,7 @@ def round_trip(spark: SparkSession, text: Column | str, ranks: dict[bytes, int])
     @F.pandas_udf("ids array<int>, decoded binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(table.value, key)
-        for texts in batches:
+        for texts in _portions(batches):
             ids = [tokenizer.encode(t or "") for t in texts]
             yield pd.DataFrame({"ids": ids, "decoded": [tokenizer.decode(i.tolist()) for i in ids]})
 
