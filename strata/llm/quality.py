@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,12 +21,16 @@ DIMENSIONS = 8
 GRAM = 3
 EPOCHS = 5
 AGAIN = "<again>"
+# Longer words, such as whole lines of a script without spaces, are not remembered.
+LONGEST = 40
 
 
-def grams(word: str) -> list[str]:
+def grams(word: str) -> Iterator[str]:
     """A word and its character n-grams, with its ends marked."""
-    marked = f"<{word[:40]}>"
-    return [marked, *(marked[i : i + GRAM] for i in range(len(marked) - GRAM + 1))]
+    marked = f"<{word}>"
+    yield marked
+    for i in range(len(marked) - GRAM + 1):
+        yield marked[i : i + GRAM]
 
 
 def bucket(gram: str) -> int:
@@ -55,13 +60,12 @@ class SubwordModel:
         """
         share = (self.vectors @ (self.output[:, 1] - self.output[:, 0])).tolist()
         offset = float(self.bias[1] - self.bias[0])
-        of_gram = Remembered(lambda gram: share[bucket(gram)]).__getitem__
+        of_gram = Remembered(lambda gram: share[bucket(gram)], longest=LONGEST).__getitem__
 
         def of_word(word: str) -> float:
-            parts = grams(word)
-            return sum(map(of_gram, parts)) / len(parts)
+            return sum(map(of_gram, grams(word))) / (len(word) + 1)
 
-        known = Remembered(of_word).__getitem__
+        known = Remembered(of_word, longest=LONGEST).__getitem__
 
         def score(text: str | None) -> float:
             words = tokens(text or "")
@@ -75,7 +79,7 @@ def train(texts: list[str | None], labels: list[int], seed: int = 1) -> SubwordM
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1, 1, (BUCKETS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     output, bias = np.zeros((DIMENSIONS, 2)), np.zeros(2)
-    known = Remembered(lambda word: [bucket(gram) for gram in grams(word)])
+    known = Remembered(lambda word: array("i", map(bucket, grams(word))), longest=LONGEST)
     examples = []
     for text in texts:
         buckets: dict[int, float] = {}

@@ -9,13 +9,18 @@ from strata.session import new_work_dir
 
 
 class Remembered(dict):
-    """Values of a function, worked out once each; a full memory is emptied and fills again."""
+    """Values of a function, worked out once each; a full memory is emptied and fills again.
 
-    def __init__(self, function, limit: int = 300_000):
-        self.function, self.limit = function, limit
+    With ``longest``, values of longer keys are worked out each time, and take no memory.
+    """
+
+    def __init__(self, function, limit: int = 300_000, longest: int | None = None):
+        self.function, self.limit, self.longest = function, limit, longest
 
     def __missing__(self, key):
         value = self.function(key)
+        if self.longest is not None and len(key) > self.longest:
+            return value
         if len(self) >= self.limit:
             self.clear()
         self[key] = value

@@ -58,6 +58,14 @@ def test_classifiers_on_held_out_documents(spark):
     assert 0 <= empty("any text") <= 1 and 0 <= quality.fit(docs.limit(0), labels.limit(0)).scorer()("any") <= 1
 
 
+def test_words_of_any_length_are_read_to_their_end():
+    rng = random.Random(7)
+    run = lambda signs, size: "".join(rng.choices(signs, k=size))
+    texts = [run("天地人山水火", 60) + run("好美真" if i % 2 else "坏丑假", 200) for i in range(200)]
+    score = quality.train(texts[:150], [i % 2 for i in range(150)]).scorer()
+    assert [score(text) >= 0.5 for text in texts[150:]] == [i % 2 == 1 for i in range(150, 200)]
+
+
 def test_disguised_words_are_restored(spark):
     texts = spark.createDataFrame([(" ".join(["the blockhead", "a loser", "plain words here"] * 50),)], "text string")
     characters = toxicity.count_characters(texts)
