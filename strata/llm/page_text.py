@@ -6,6 +6,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -128,7 +129,7 @@ def _main_part(root: Node) -> Node:
     return root
 
 
-def texts(node: Node) -> list[Node]:
+def texts(node: Node | Slot) -> list:
     """Nodes with text from ``node`` on, in page order."""
     found, waiting = [], [node]
     while waiting:
@@ -142,27 +143,28 @@ def texts(node: Node) -> list[Node]:
 class Slot:
     """A place in the wrapper of a host.
 
-    ``pages`` have it; ``text`` is the text that most of them may share there, and ``votes``
-    counts its pages less those with another one.
+    ``pages`` have it; ``text`` is the hash of the text that most of them may share there (0
+    for none), and ``votes`` counts its pages less those with another one.
     """
 
-    __slots__ = ("name", "pages", "text", "votes", "length", "children")
+    __slots__ = ("name", "pages", "text", "votes", "children")
 
-    def __init__(self, name: str, pages: int, text: str, votes: int, length: int, children: list[Slot]):
-        self.name, self.pages, self.text, self.votes, self.length, self.children = name, pages, text, votes, length, children
+    def __init__(self, name: str, pages: int, text: int, votes: int, children: list[Slot]):
+        self.name, self.pages, self.text, self.votes, self.children = name, pages, text, votes, children
 
     @classmethod
     def of_page(cls, node: Node) -> Slot:
-        return cls(node.name, 1, node.text, 1, len(node.text), [cls.of_page(child) for child in node.children])
+        text = int.from_bytes(blake2b(node.text.encode(), digest_size=8).digest()) if node.text else 0
+        return cls(node.name, 1, text, 1, [cls.of_page(child) for child in node.children])
 
     def packed(self) -> list:
         """Nested lists without the places that under half of the pages have: no constant text is there."""
         kept = [child.packed() for child in self.children if 2 * child.pages >= self.pages]
-        return [self.name, self.pages, self.text, self.votes, self.length, kept]
+        return [self.name, self.pages, self.text, self.votes, kept]
 
     @classmethod
     def unpacked(cls, packed: list) -> Slot:
-        return cls(*packed[:5], [cls.unpacked(child) for child in packed[5]])
+        return cls(*packed[:4], [cls.unpacked(child) for child in packed[4]])
 
 
 def tree_match(one, other) -> int:
@@ -216,7 +218,6 @@ def align(ones: list, others: list) -> Iterator[tuple]:
 def merge(wrapper: Slot, other: Slot) -> Slot:
     """Wrapper of the pages of both."""
     wrapper.pages += other.pages
-    wrapper.length += other.length
     if wrapper.text == other.text:
         wrapper.votes += other.votes
     else:
@@ -227,21 +228,9 @@ def merge(wrapper: Slot, other: Slot) -> Slot:
     return wrapper
 
 
-def constants(wrapper: Slot) -> Slot | None:
-    """The wrapper if some of its places hold template text, or None.
-
-    Where constant texts make up most of a host's pages, the pages are copies of one
-    article, and nothing tells template from content.
-    """
-    slots, total = [wrapper], 0
-    same = 0
-    while slots:
-        slot = slots.pop()
-        slots += slot.children
-        total += slot.length
-        if is_constant(slot, wrapper.pages):
-            same += len(slot.text) * slot.pages
-    return wrapper if 0 < 2 * same < total else None
+def has_template(wrapper: Slot) -> bool:
+    """True if some places of the wrapper hold template text."""
+    return any(is_constant(slot, wrapper.pages) for slot in texts(wrapper))
 
 
 def is_constant(slot: Slot, pages: int) -> bool:
@@ -250,29 +239,39 @@ def is_constant(slot: Slot, pages: int) -> bool:
 
 def page_text(html: str | None, wrapper: Slot | None = None) -> str:
     """Article text of a page: its blocks in order, without what the wrapper knows as template."""
-    page, template = parse(html), set()
-    waiting = [(wrapper, page)] if wrapper else []
+    page = parse(html)
+    if not wrapper:
+        return " ".join(node.text for node in texts(page))
+    places, template = Slot.of_page(page), set()
+    waiting = [(wrapper, places)]
     while waiting:
-        slot, node = waiting.pop()
-        if is_constant(slot, wrapper.pages) and slot.text == node.text:
-            template.add(id(node))
-        waiting += [(a, b) for a, b in align(slot.children, node.children) if a and b]
-    return " ".join(node.text for node in texts(page) if id(node) not in template)
+        slot, place = waiting.pop()
+        if is_constant(slot, wrapper.pages) and slot.text == place.text:
+            template.add(id(place))
+        waiting += [(a, b) for a, b in align(slot.children, place.children) if a and b]
+    return " ".join(node.text for node, place in zip(texts(page), texts(places)) if id(place) not in template)
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and ``wrapper`` (as JSON) for hosts whose pages share template text.
 
-    ``pages`` has ``host`` and ``html``.  Every page counts: each task folds its pages into one
-    partial wrapper per host, and partial wrappers are merged ``FAN_IN`` at a time, so a host
-    with most of the pages is spread over all tasks and never met in one.
+    ``pages`` has ``host`` and ``html``.  Pages of a host with equal blocks count once, so that
+    copies of an article do not pass for template; only hashes of the texts are compared and
+    shuffled.  Each task folds its pages into one partial wrapper per host, and partial wrappers
+    are merged ``FAN_IN`` at a time, so a host with most of the pages is spread over all tasks
+    and never met in one.
     """
 
+    def outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            trees = [json.dumps(Slot.of_page(parse(html)).packed()) for html in batch["html"]]
+            yield pd.DataFrame({"host": batch["host"], "tree": trees})
+
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wrappers: dict[str, Slot] = {}
         for batch in batches:
-            for host, html in zip(batch["host"], batch["html"]):
-                page = Slot.of_page(parse(html))
+            for host, tree in zip(batch["host"], batch["tree"]):
+                page = Slot.unpacked(json.loads(tree))
                 if host in wrappers:
                     merge(wrappers[host], page)
                     if wrappers[host].pages % 64 == 0:
@@ -290,7 +289,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         return pd.DataFrame([(*key, json.dumps(whole.packed()))], columns=["host", "part", "wrapper"])
 
     schema = "host string, part int, wrapper string"
-    partial = pages.mapInPandas(fold, schema).checkpoint()
+    distinct = pages.select("host", "html").mapInPandas(outline, "host string, tree string").distinct()
+    # In the order of a hash, pages of one build do not come together, and reruns agree.
+    partial = distinct.sortWithinPartitions(F.xxhash64("tree"), "host").mapInPandas(fold, schema).checkpoint()
     parts = partial.agg(F.max("part")).first()[0] or 0
     while True:
         parts //= FAN_IN
@@ -300,7 +301,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def useful(wrappers: pd.Series) -> pd.Series:
-        return wrappers.map(lambda packed: constants(Slot.unpacked(json.loads(packed))) is not None)
+        return wrappers.map(lambda packed: has_template(Slot.unpacked(json.loads(packed))))
 
     return partial.filter(useful("wrapper")).select("host", "wrapper")
 

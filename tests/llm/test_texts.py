@@ -32,6 +32,15 @@ def test_lines_that_all_pages_of_a_host_share_are_template(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_template_longer_than_the_articles(spark):
+    notice = "<p>" + "All rights reserved by the publisher. " * 8 + "</p>"
+    rows = [(i, "https://short.test/1", f"<div><p>Article number {i} is short</p>{notice}</div>") for i in range(40)]
+    rows += [(100 + i, "https://short.test/2", f"<div><p>A much copied article</p>{notice}</div>") for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    found = {r["page_id"]: r["main_text"] for r in page_text.extract_text(pages).collect()}
+    assert found == {i: f"Article number {i} is short" if i < 100 else "A much copied article" for i, *_ in rows}
+
+
 def _corpus(size: int) -> list[tuple[int, str, int, int]]:
     rng = random.Random(6)
     syllables = ["lo", "ser", "ti", "on", "the", "an", "mo", "ra", "nel", "qui"]
