@@ -36,25 +36,32 @@ _SCOPES = {"ul", "ol", "dl", "table", "td", "th", "article", "section", "div", "
 
 # Elements that never hold article text, and names that sites give to such parts.
 _ASIDE_TAGS = {"head", "nav", "aside", "footer", "form", "button", "select", "dialog", "menu", "object", "canvas"}
-_ASIDE_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|widgets?|menu|nav|navbar|navigation"
+_LISTED = (
+    r"(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|sidebar|widgets?|menu|nav|navbar|navigation"
     r"|breadcrumbs?|footer|masthead|site-header|page-header|comments?|disqus|repl(?:y|ies)|respond|cookies?|consent|notices?|alert|popup|modal"
-    r"|newsletter|subscri\w*|signup|login|share|sharing|social|related|recommend\w*|toolbar|pagination|pager|complementary|contentinfo|search)(?![a-z])"
-    r"|(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none",
+    r"|newsletter|subscri[a-z]*|signup|login|share|sharing|social|related|recommend[a-z]*|toolbar|pagination|pager|complementary|contentinfo|search)"
+)
+# A name counts as a whole: "comment-list" is a part of its own, "comments-open" and "no-sidebar" describe another one.
+_ASIDE_NAMES = re.compile(
+    r"(?<![\w-])(?:class|id|role)\s*=\s*(?:[\"'](?:[^\"'>]*\s)?)?(?:(?:site|page|main|primary|secondary|top|bottom|post|entry|article)[-_]+)?"
+    rf"{_LISTED}(?:[-_]+(?:{_LISTED}|list|box|section|block|container|wrapper|wrap|area|bar|links?|buttons?|posts?|articles?|form|items?|slot|unit|\d+))*(?![\w-])",
     re.I,
 )
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
 class Node:
     """An element of the page: with ``text`` if it holds nothing else, or else with children.
 
-    Text beside other blocks is a child of its own, with the name ``#``.
+    Text beside other blocks is a child of its own, with the name ``#``.  ``aside`` elements
+    hold no article text; ``doubtful`` ones have the name of such a part, and ``holds`` tells
+    which of the elements article and main they are or contain.
     """
 
-    __slots__ = ("name", "children", "text", "aside")
+    __slots__ = ("name", "children", "text", "aside", "doubtful", "holds")
 
-    def __init__(self, name: str, text: str = "", aside: bool = False):
-        self.name, self.text, self.aside, self.children = name, text, aside, []
+    def __init__(self, name: str, text: str = "", aside: bool = False, doubtful: bool = False):
+        self.name, self.text, self.aside, self.doubtful, self.children, self.holds = name, text, aside, doubtful, [], ()
 
 
 def parse(html: str | None) -> Node:
@@ -62,9 +69,12 @@ def parse(html: str | None) -> Node:
 
     Inline markup is dissolved in its text.  Menus, adverts, forms, comments and the like are
     left out by their elements and names; a page header is too, but not that of an article.
+    A name does not count against the main element, nor against the articles of a page that
+    has none elsewhere.
     """
     root = Node("html")
     stack, words = [root], []
+    spared = {"main", "article"}
 
     def close_text() -> None:
         text = " ".join(unescape("".join(words)).split())
@@ -74,7 +84,10 @@ def parse(html: str | None) -> Node:
 
     def close(depth: int) -> None:
         close_text()
-        for node in stack[depth:]:
+        for at in range(len(stack) - 1, depth - 1, -1):
+            node = stack[at]
+            if node.doubtful and not node.holds:
+                stack[at - 1].children.pop()
             if len(node.children) == 1 and node.children[0].name == "#":
                 node.text, node.children = node.children[0].text, []
         del stack[depth:]
@@ -85,7 +98,7 @@ def parse(html: str | None) -> Node:
             if not stack[-1].aside:
                 words.append(text)
             continue
-        if not name or (name := name.lower()) in _INLINE and not (attributes and _ASIDE_NAMES.search(attributes)):
+        if not name or (name := name.lower()) in _INLINE and not (attributes and (_ASIDE_NAMES.search(attributes) or _HIDDEN.search(attributes))):
             continue
         if ending:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
@@ -104,11 +117,22 @@ def parse(html: str | None) -> Node:
                 break
         inside = any(node.name in ("article", "main") for node in stack)
         aside = stack[-1].aside or name in _ASIDE_TAGS or name == "header" and not inside
-        node = Node(name, aside=aside or name != "main" and bool(attributes and _ASIDE_NAMES.search(attributes)))
-        if not node.aside:
+        aside = aside or name != "main" and bool(attributes and _HIDDEN.search(attributes))
+        node = Node(name, aside=aside, doubtful=not aside and bool(attributes and _ASIDE_NAMES.search(attributes)))
+        if not aside:
             stack[-1].children.append(node)
         stack.append(node)
+        if name in ("article", "main") and not aside:
+            for around in stack:
+                around.holds = {*around.holds, name}
+            if name == "article" and not any(around.doubtful for around in stack):
+                spared.discard(name)
     close(1)
+    waiting = [root]
+    while waiting:
+        node = waiting.pop()
+        node.children = [child for child in node.children if not child.doubtful or spared & child.holds]
+        waiting += node.children
     return _main_part(root)
 
 

@@ -19,6 +19,16 @@ def test_main_text_of_a_page():
     assert [page_text.page_text(p) for p in (None, "", "just text", "<p>a<", "</div><p>x")] == ["", "", "just text", "a<", "x"]
 
 
+def test_names_of_layouts_do_not_hide_the_article():
+    for start, end in (
+        ('<div class="content with-sidebar">', "</div>"), ("<div class='site-content no-sidebar'>", "</div>"), ('<article class="post comments-open">', "</article>"),
+        ('<article class="post social">', "</article>"), ('<div id="widget"><div><article>', "</article></div></div>"), ('<div class="search"><main class="menu">', "</main></div>"),
+    ):
+        page = f'{start}<p>The text</p><div class="comment-list"><p>Nice!</p></div><p>More <span class="ad">Buy!</span></p>{end}<div class="box sidebar"><p>Links</p></div>'
+        assert page_text.page_text(page) == "The text More", start
+    assert page_text.page_text('<article><p>The text</p></article><div id="comments"><article class="comment">Nice!</article></div>') == "The text"
+
+
 def test_lines_that_all_pages_of_a_host_share_are_template(spark):
     rng = random.Random(5)
     body = lambda: "".join(f"<p>{' '.join(rng.choice('abcdefgh') * 5 for _ in range(12))}</p>" for _ in range(rng.randint(1, 5)))
