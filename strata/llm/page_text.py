@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +23,7 @@ from strata.session import new_work_dir
 FAN_IN = 32
 # A text is template when this part of at least so many pages of the host has it in its place.
 CONSTANT, PAGES = 0.8, 8
-# Trees with more pairs of children than this are paired in order, without a search.
+# Lists of children with more pairs than this are aligned piece by piece, to save memory.
 PAIRS = 40_000
 
 _TOKEN = re.compile(
@@ -200,6 +203,8 @@ def tree_match(one, other) -> int:
         return 0
     if not one.children or not other.children:
         return 3 if one.text and one.text == other.text else 1
+    if len(one.children) * len(other.children) > PAIRS:
+        return 1 + sum(tree_match(a, b) for a, b in align(one.children, other.children) if a and b)
     return 1 + _table(one.children, other.children)[-1][-1]
 
 
@@ -218,12 +223,17 @@ def _table(ones: list, others: list) -> list[list[int]]:
 
 def align(ones: list, others: list) -> Iterator[tuple]:
     """Pairs of matching children in order; None stands where one side has no partner."""
-    if len(ones) * len(others) > PAIRS:
-        common = min(len(ones), len(others))
-        for one, other in zip(ones, others):
-            yield from [(one, other)] if one.name == other.name else [(one, None), (None, other)]
-        yield from ((one, None) for one in ones[common:])
-        yield from ((None, other) for other in others[common:])
+    if len(ones) == len(others) == 1 and ones[0].name == others[0].name:
+        yield ones[0], others[0]
+        return
+    if len(ones) * len(others) > PAIRS and min(len(ones), len(others)) > 1:
+        start, begin = 0, 0
+        for end, stop, together in _cuts(ones, others):
+            yield from align(ones[start:end], others[begin:stop])
+            if together:
+                yield ones[end], others[stop]
+            start, begin = end + together, stop + together
+        yield from align(ones[start:], others[begin:])
         return
     rows, pairs, i, j = _table(ones, others), [], len(ones), len(others)
     while i or j:
@@ -239,6 +249,62 @@ def align(ones: list, others: list) -> Iterator[tuple]:
     yield from reversed(pairs)
 
 
+def _cuts(ones: list, others: list) -> list[tuple[int, int, bool]]:
+    """Places where the alignment of two long lists falls apart, and whether a pair stands there.
+
+    These are pairs of elements with children, such as table rows, that share text and have no
+    equal in either list, as many as keep their order.  Without any, the first list is halved,
+    and the other one where the best matches of both halves add up to most; that is exact and
+    takes memory for single rows of the table only.
+    """
+    shared = {node.text for one in ones for node in texts(one)} & {node.text for other in others for node in texts(other)}
+
+    def kind(node) -> tuple:
+        """What decides how a node matches those of the other list."""
+        return node.name, node.text if node.text in shared else 0, tuple(map(kind, node.children))
+
+    first, second = list(map(kind, ones)), list(map(kind, others))
+    uses, found = Counter(first), Counter(second)
+    place = {k: j for j, k in enumerate(second) if k[2] and found[k] == 1 == uses[k] and any(n.text in shared for n in texts(others[j]))}
+    ends, last, before = [], [], {}
+    for i, k in enumerate(first):
+        if k in place:
+            at = bisect_left(ends, place[k])
+            ends[at:at + 1], last[at:at + 1] = [place[k]], [i]
+            before[i] = last[at - 1] if at else None
+    if last:
+        chain, i = [], last[-1]
+        while i is not None:
+            chain.append((i, place[first[i]], True))
+            i = before[i]
+        return chain[::-1]
+
+    names, marks = np.array([k[0] for k in found]), np.array([k[1] for k in found], np.uint64)
+    kinds = {k: number for number, k in enumerate(found)}
+    examples, samples = dict(zip(first, ones)), dict(zip(second, others))
+
+    @lru_cache(maxsize=64)
+    def gains(k: tuple) -> np.ndarray:
+        """``tree_match`` with each kind of the other list."""
+        name, mark, inner = k
+        row = (names == name) * (1 + 2 * (marks == np.uint64(mark)) * bool(mark))
+        for other in kinds if inner else ():
+            if other[2] and other[0] == name:
+                row[kinds[other]] = tree_match(examples[k], samples[other])
+        return row
+
+    def best(places: range, numbers: np.ndarray) -> np.ndarray:
+        row = np.zeros(len(numbers) + 1, np.int64)
+        for i in places:
+            row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + gains(first[i])[numbers]))
+        return row
+
+    numbers = np.array([kinds[k] for k in second])
+    half = len(ones) // 2
+    total = best(range(half), numbers) + best(range(len(ones) - 1, half - 1, -1), numbers[::-1])[::-1]
+    return [(half, int(total.argmax()), False)]
+
+
 def merge(wrapper: Slot, other: Slot) -> Slot:
     """Wrapper of the pages of both."""
     wrapper.pages += other.pages

@@ -42,6 +42,27 @@ def test_lines_that_all_pages_of_a_host_share_are_template(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_long_lists_are_aligned_as_well_as_short_ones(monkeypatch):
+    rng = random.Random(8)
+    block = lambda: rng.choice(("<p>a</p>", "<p>b</p>", "<h2>c</h2>", f"<p>{rng.random()}</p>", "<div><p>a</p><p>b</p></div>" * 2))
+    pages = [page_text.Slot.of_page(page_text.parse("".join(block() for _ in range(rng.randint(2, 14))))) for _ in range(60)]
+    score = lambda a, b: sum(page_text.tree_match(x, y) for x, y in page_text.align(a.children, b.children) if x and y)
+    whole = [score(a, b) for a, b in zip(pages, pages[1:])]
+    monkeypatch.setattr(page_text, "PAIRS", 4)
+    assert [score(a, b) for a, b in zip(pages, pages[1:])] == whole
+
+
+def test_template_lines_of_long_pages():
+    page = lambda i, size: "".join(f"<p>{i} {n}</p>" for n in range(size)) + "<p>Read more</p>"
+    sizes = [3, 900, 5, 1200, 700, 4, 1000, 800, 2, 1100]
+    wrapper = None
+    for i, size in enumerate(sizes):
+        slot = page_text.Slot.of_page(page_text.parse(page(i, size)))
+        wrapper = page_text.merge(wrapper, slot) if wrapper else slot
+    for i, size in enumerate(sizes):
+        assert "Read more" not in page_text.page_text(page(i, size), wrapper)
+
+
 def test_template_longer_than_the_articles(spark):
     notice = "<p>" + "All rights reserved by the publisher. " * 8 + "</p>"
     rows = [(i, "https://short.test/1", f"<div><p>Article number {i} is short</p>{notice}</div>") for i in range(40)]
