@@ -38,6 +38,8 @@ _SPACED_LETTERS = re.compile(r"(?<!\w)\w(?:[ .\-_*]{1,2}\w){2,}(?!\w)")
 _REPEATED = re.compile(r"(.)\1\1+")
 _EDGES = re.compile(r"^(?:[^\w$@]|([$@])\1\1)+|(?:[^\w$@]|([$@])\2\2)+$")
 _LETTERS = re.compile(r"[^\W\d_]+")
+# Latin letters with separators among them: one broken word, or several words.
+_BROKEN = re.compile(r"[a-zß-ſ]+(?:(?:[^\w\s]|_)+[a-zß-ſ]+)+")
 
 
 def _class_table() -> np.ndarray:
@@ -68,9 +70,9 @@ class CharacterModel:
         Every sign offers the letters it resembles or a gap, every separator nothing or a
         gap, and a letter repeated three times or more offers one or two.
         """
-        paths = {0: (0.0, "")}
+        paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
         for options in _lattice(text):
-            following: dict[int, tuple[float, str]] = {}
+            following: dict[int, tuple[float, tuple]] = {}
             for context, (chance, plain) in paths.items():
                 for piece, cost in options:
                     state, value = context, chance - cost
@@ -79,9 +81,14 @@ class CharacterModel:
                         value += self.logs[place]
                         state = place % CONTEXT
                     if state not in following or value > following[state][0]:
-                        following[state] = value, plain + piece
+                        following[state] = value, (plain, piece)
             paths = following
-        return max((chance + self.logs[state * CLASSES], plain) for state, (chance, plain) in paths.items())[1]
+        plain = paths[max(paths, key=lambda state: paths[state][0] + self.logs[state * CLASSES])][1]
+        pieces = []
+        while plain:
+            plain, piece = plain
+            pieces.append(piece)
+        return "".join(reversed(pieces))
 
 
 def _class_of(letter: str) -> int:
@@ -127,13 +134,18 @@ def count_characters(docs: DataFrame) -> CharacterModel:
 
 
 def plain_words(token: str, characters: CharacterModel) -> list[str]:
-    """Words in a lower-case token, restored if it looks disguised."""
+    """Words in a lower-case token, restored if it looks disguised.
+
+    Where only separators stand between letters, the character model tells one word from several.
+    """
     if token.isalpha() and not _REPEATED.search(token):
         return [token]
     core = _EDGES.sub("", token)
     disguised = _REPEATED.search(core) or any(sign in LOOKALIKES for sign in core)
     if disguised and _LETTERS.search(core):
         core = characters.restore(core)
+    else:
+        core = _BROKEN.sub(lambda run: characters.restore(run[0]), core)
     return _LETTERS.findall(core)
 
 

@@ -109,6 +109,8 @@ def test_words_of_any_length_are_read_to_their_end():
 def test_disguised_words_are_restored(spark):
     texts = spark.createDataFrame([(" ".join(["the blockhead", "a loser", "plain words here"] * 50),)], "text string")
     characters = toxicity.count_characters(texts)
-    for disguised in ("bl0ckh3ad", "b l o c k h e a d", "bloooockhead", "b.l.o.c.k.h.e.a.d!", "8lockhe@d"):
+    for disguised in ("bl0ckh3ad", "b l o c k h e a d", "bloooockhead", "b.l.o.c.k.h.e.a.d!", "8lockhe@d", "bloc.khead", "blo*ckhead", "blockh-ead,"):
         words = [w for token in toxicity.tokens(disguised, characters) for w in toxicity.plain_words(token, characters)]
         assert words == ["blockhead"], disguised
+    for token, words in (("plain-words", ["plain", "words"]), ("loser,blockhead", ["loser", "blockhead"]), ("слово,дело", ["слово", "дело"])):
+        assert toxicity.plain_words(token, characters) == words
