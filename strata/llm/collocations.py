@@ -41,7 +41,7 @@ class _Portion:
     """Words of one language as numbers, until they are counted."""
 
     def __init__(self):
-        self.numbers, self.texts, self.size = {_BREAK: 0}, [], 0
+        self.numbers, self.texts = {_BREAK: 0}, []
 
     def add(self, text: bytes | None) -> int:
         words = words_of(text)
@@ -88,7 +88,8 @@ def phrase_counts(docs: DataFrame, longest: int = MAX_WORDS) -> DataFrame:
                 for phrases, uses in portion.counts(longest):
                     for start in range(0, len(phrases), 50_000):
                         part, n = phrases[start : start + 50_000], uses[start : start + 50_000]
-                        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part), pa.string()), part.cast(pa.string()), pa.array(n, pa.int64())], ["lang", "phrase", "uses"])
+                        keys = pc.binary_join_element_wise(pa.scalar(lang.encode()), part, b"\t").cast(pa.string())
+                        yield pa.RecordBatch.from_arrays([keys, pa.array(n, pa.int64())], ["key", "uses"])
             portions.clear()
 
         for batch in batches:
@@ -102,7 +103,10 @@ def phrase_counts(docs: DataFrame, longest: int = MAX_WORDS) -> DataFrame:
         yield from flush()
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(counted, "lang string, phrase string, uses long").groupBy("lang", "phrase").agg(F.sum("uses").alias("uses"))
+    # One column holds language and phrase, as most phrases are rare and all of them are shuffled; no word has a tab.
+    summed = texts.mapInArrow(counted, "key string, uses long").groupBy("key").agg(F.sum("uses").alias("uses"))
+    phrase = F.substring_index("key", "\t", -1)
+    return summed.select(F.expr("left(key, length(key) - length(substring_index(key, '\t', -1)) - 1)").alias("lang"), phrase.alias("phrase"), "uses")
 
 
 def parts_and_extensions(stream: DataFrame) -> DataFrame:

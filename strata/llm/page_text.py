@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,14 +23,18 @@ from strata.session import new_work_dir
 FAN_IN = 32
 # A text is template when this part of at least so many pages of the host has it in its place.
 CONSTANT, PAGES = 0.8, 8
-# Lists of children with more pairs than this are aligned piece by piece, to save memory.
+# Lists of children with more pairs than this are aligned in halves, to save memory; the result is the same.
 PAIRS = 40_000
+# Elements inside so many others are dissolved in the innermost of these, as browsers do.
+DEPTH = 100
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>|([^<]+|<)",
+    r"|<(/?)([a-z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+)>|<[!?/][^>]*+>|([^<]+|<)",
     re.S | re.I,
 )
+# No tag is whole behind the last ">" of a page, so no more than comments are looked for there.
+_TAIL = re.compile(r"<!--.*|([^<]+|<)", re.S)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var".split())
 # An opening tag of a key ends an open element of its values.
@@ -89,14 +93,18 @@ def parse(html: str | None) -> Node:
         close_text()
         for at in range(len(stack) - 1, depth - 1, -1):
             node = stack[at]
+            if at > DEPTH:
+                continue
             if node.doubtful and not node.holds:
                 stack[at - 1].children.pop()
             if len(node.children) == 1 and node.children[0].name == "#":
                 node.text, node.children = node.children[0].text, []
         del stack[depth:]
 
-    for found in _TOKEN.finditer(html or ""):
-        _, ending, name, attributes, text = found.groups()
+    html = html or ""
+    tail = html.rfind(">") + 1
+    whole = (found.groups() for found in _TOKEN.finditer(html, 0, tail))
+    for _, ending, name, attributes, text in chain(whole, ((None,) * 4 + found.groups() for found in _TAIL.finditer(html, tail))):
         if text:
             if not stack[-1].aside:
                 words.append(text)
@@ -118,10 +126,16 @@ def parse(html: str | None) -> Node:
                 break
             if stack[depth].name in _SCOPES:
                 break
-        inside = any(node.name in ("article", "main") for node in stack)
+        inside = any(node.name in ("article", "main") for node in stack[: DEPTH + 1])
         aside = stack[-1].aside or name in _ASIDE_TAGS or name == "header" and not inside
         aside = aside or name != "main" and bool(attributes and _HIDDEN.search(attributes))
-        node = Node(name, aside=aside, doubtful=not aside and bool(attributes and _ASIDE_NAMES.search(attributes)))
+        doubtful = not aside and bool(attributes and _ASIDE_NAMES.search(attributes))
+        if len(stack) > DEPTH:
+            node = Node(name, aside=aside or doubtful)
+            node.children = stack[-1].children
+            stack.append(node)
+            continue
+        node = Node(name, aside=aside, doubtful=doubtful)
         if not aside:
             stack[-1].children.append(node)
         stack.append(node)
@@ -227,13 +241,16 @@ def align(ones: list, others: list) -> Iterator[tuple]:
         yield ones[0], others[0]
         return
     if len(ones) * len(others) > PAIRS and min(len(ones), len(others)) > 1:
-        start, begin = 0, 0
-        for end, stop, together in _cuts(ones, others):
-            yield from align(ones[start:end], others[begin:stop])
-            if together:
-                yield ones[end], others[stop]
-            start, begin = end + together, stop + together
-        yield from align(ones[start:], others[begin:])
+        start, end = _equal_ends(ones, others)
+        yield from zip(ones[:start], others[:start])
+        middle, rest = ones[start : len(ones) - end], others[start : len(others) - end]
+        if len(middle) * len(rest) > PAIRS and min(len(middle), len(rest)) > 1:
+            half, cut = _halves(middle, rest)
+            yield from align(middle[:half], rest[:cut])
+            yield from align(middle[half:], rest[cut:])
+        else:
+            yield from align(middle, rest)
+        yield from zip(ones[len(ones) - end :], others[len(others) - end :])
         return
     rows, pairs, i, j = _table(ones, others), [], len(ones), len(others)
     while i or j:
@@ -249,41 +266,19 @@ def align(ones: list, others: list) -> Iterator[tuple]:
     yield from reversed(pairs)
 
 
-def _cuts(ones: list, others: list) -> list[tuple[int, int, bool]]:
-    """Places where the alignment of two long lists falls apart, and whether a pair stands there.
+def _halves(ones: list, others: list) -> tuple[int, int]:
+    """Places where the alignment of two long lists falls apart in two.
 
-    These are pairs of elements with children, such as table rows, that share text and have no
-    equal in either list, as many as keep their order.  Without any, the first list is halved,
-    and the other one where the best matches of both halves add up to most; that is exact and
-    takes memory for single rows of the table only.
+    The first list is halved, and the other one where the best matches of both halves add up to
+    most.  That is exact, and takes memory for single rows of the table only.
     """
-    shared = {node.text for one in ones for node in texts(one)} & {node.text for other in others for node in texts(other)}
-
-    def kind(node) -> tuple:
-        """What decides how a node matches those of the other list."""
-        return node.name, node.text if node.text in shared else 0, tuple(map(kind, node.children))
-
-    first, second = list(map(kind, ones)), list(map(kind, others))
-    uses, found = Counter(first), Counter(second)
-    place = {k: j for j, k in enumerate(second) if k[2] and found[k] == 1 == uses[k] and any(n.text in shared for n in texts(others[j]))}
-    ends, last, before = [], [], {}
-    for i, k in enumerate(first):
-        if k in place:
-            at = bisect_left(ends, place[k])
-            ends[at:at + 1], last[at:at + 1] = [place[k]], [i]
-            before[i] = last[at - 1] if at else None
-    if last:
-        chain, i = [], last[-1]
-        while i is not None:
-            chain.append((i, place[first[i]], True))
-            i = before[i]
-        return chain[::-1]
-
+    first, second = _kinds(ones, others)
+    found = Counter(second)
     names, marks = np.array([k[0] for k in found]), np.array([k[1] for k in found], np.uint64)
     kinds = {k: number for number, k in enumerate(found)}
     examples, samples = dict(zip(first, ones)), dict(zip(second, others))
 
-    @lru_cache(maxsize=64)
+    @lru_cache(maxsize=4096)
     def gains(k: tuple) -> np.ndarray:
         """``tree_match`` with each kind of the other list."""
         name, mark, inner = k
@@ -302,7 +297,31 @@ def _cuts(ones: list, others: list) -> list[tuple[int, int, bool]]:
     numbers = np.array([kinds[k] for k in second])
     half = len(ones) // 2
     total = best(range(half), numbers) + best(range(len(ones) - 1, half - 1, -1), numbers[::-1])[::-1]
-    return [(half, int(total.argmax()), False)]
+    return half, int(total.argmax())
+
+
+def _kinds(ones: list, others: list) -> tuple[list[tuple], list[tuple]]:
+    """For each node of two lists, all that decides how it matches nodes of the other list."""
+    shared = {node.text for one in ones for node in texts(one)} & {node.text for other in others for node in texts(other)}
+
+    def kind(node) -> tuple:
+        return node.name, node.text if node.text in shared else 0, tuple(map(kind, node.children))
+
+    return list(map(kind, ones)), list(map(kind, others))
+
+
+def _equal_ends(ones: list, others: list) -> tuple[int, int]:
+    """How many nodes of two lists match in full from the start, and from the end of the rest.
+
+    No other partner is better for either of two such nodes, so they belong together.
+    """
+    first, second = _kinds(ones, others)
+    start, end, most = 0, 0, min(len(ones), len(others))
+    while start < most and first[start] == second[start]:
+        start += 1
+    while end < most - start and first[-1 - end] == second[-1 - end]:
+        end += 1
+    return start, end
 
 
 def merge(wrapper: Slot, other: Slot) -> Slot:
@@ -402,7 +421,7 @@ def _opened(packed: str) -> Slot:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """Add ``main_text`` to ``pages`` (url, html); null or empty pages have an empty one.
+    """Add ``main_text`` to ``pages`` (url, html), in place of a column of that name; null or empty pages have an empty one.
 
     The wrappers are stored before they are joined, so that Spark knows their size and
     sends them to all tasks where they are few.
@@ -417,8 +436,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def extracted(html: pd.Series, wrapper: pd.Series) -> pd.Series:
         return pd.Series([page_text(h, _opened(w) if w else None) for h, w in zip(html, wrapper)], dtype=object)
 
-    joined = pages.join(wrappers, host == F.col("wrapper_host"), "left")
-    return joined.withColumn("main_text", extracted("html", "wrapper")).drop("wrapper_host", "wrapper")
+    whole = pages.select(F.struct(*(F.col(f"`{c}`") for c in pages.columns if c != "main_text")).alias("page"), host.alias("host"))
+    joined = whole.join(wrappers, F.col("host") == F.col("wrapper_host"), "left")
+    return joined.select("page.*", extracted("page.html", "wrapper").alias("main_text"))
 
 
 def article_texts(spark: SparkSession, source_dir: str) -> DataFrame:

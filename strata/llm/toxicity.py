@@ -34,12 +34,12 @@ PREFIXES = (3, 4, 5, 6)
 # A term must add so many toxic documents, and one clean document weighs as much as so many.
 SUPPORT, PENALTY = 3, 5
 
-_SPACED_LETTERS = re.compile(r"(?<!\w)\w(?:[ .\-_*]{1,2}\w){2,}(?!\w)")
+# An underscore only separates letters: a sign of two roles would take exponential time.
+_SPACED_LETTERS = re.compile(r"(?<![^\W_])[^\W_](?:[ .\-_*]{1,2}[^\W_]){2,}(?![^\W_])")
 _REPEATED = re.compile(r"(.)\1\1+")
-_EDGES = re.compile(r"^(?:[^\w$@]|([$@])\1\1)+|(?:[^\w$@]|([$@])\2\2)+$")
 _LETTERS = re.compile(r"[^\W\d_]+")
 # Latin letters with separators among them: one broken word, or several words.
-_BROKEN = re.compile(r"[a-zß-ſ]+(?:(?:[^\w\s]|_)+[a-zß-ſ]+)+")
+_BROKEN = re.compile(r"(?<![a-zß-ſ])[a-zß-ſ]++(?:(?:[^\w\s]|_)++[a-zß-ſ]++)++")
 
 
 def _class_table() -> np.ndarray:
@@ -68,7 +68,7 @@ class CharacterModel:
         """Most likely plain text behind lower-case ``text`` (Viterbi search over its lattice).
 
         Every sign offers the letters it resembles or a gap, every separator nothing or a
-        gap, and a letter repeated three times or more offers one or two.
+        gap, and a letter or sign repeated three times or more offers one or two.
         """
         paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
         for options in _lattice(text):
@@ -104,8 +104,11 @@ def _lattice(text: str) -> Iterator[list[tuple[str, float]]]:
         if sign.isalpha():
             yield [(sign, 0.0), (sign * 2, 0.0)] if run > 2 else [(sign * run, 0.0)]
         elif sign in LOOKALIKES:
-            for _ in range(run):
-                yield [(letter, DISGUISED) for letter in LOOKALIKES[sign]] + [(" ", PLAIN)]
+            likely = [(letter, DISGUISED) for letter in LOOKALIKES[sign]] + [(" ", PLAIN)]
+            if run > 2:
+                yield likely + [(letter * 2, 2 * DISGUISED) for letter in LOOKALIKES[sign]]
+            else:
+                yield from [likely] * run
         else:
             yield [("", SPACED), (" ", 0.0)]
         at += run
@@ -133,6 +136,23 @@ def count_characters(docs: DataFrame) -> CharacterModel:
     return CharacterModel(counts)
 
 
+def without_edges(token: str) -> str:
+    """A token without the punctuation around it, and without money or at signs in threes."""
+    start, end = 0, len(token)
+    while start < end and (size := _decoration(token[start : min(start + 3, end)])):
+        start += size
+    while start < end and (size := _decoration(token[max(end - 3, start) : end][::-1])):
+        end -= size
+    return token[start:end]
+
+
+def _decoration(signs: str) -> int:
+    """How many of the first signs are no part of a word."""
+    if signs[0] in "$@":
+        return 3 * (signs == signs[0] * 3)
+    return int(not signs[0].isalnum() and signs[0] != "_")
+
+
 def plain_words(token: str, characters: CharacterModel) -> list[str]:
     """Words in a lower-case token, restored if it looks disguised.
 
@@ -140,7 +160,7 @@ def plain_words(token: str, characters: CharacterModel) -> list[str]:
     """
     if token.isalpha() and not _REPEATED.search(token):
         return [token]
-    core = _EDGES.sub("", token)
+    core = without_edges(token)
     disguised = _REPEATED.search(core) or any(sign in LOOKALIKES for sign in core)
     if disguised and _LETTERS.search(core):
         core = characters.restore(core)

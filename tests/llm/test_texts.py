@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import time
+
+import numpy as np
 
 from strata.llm import page_text, quality, toxicity
 
@@ -114,3 +118,59 @@ def test_disguised_words_are_restored(spark):
         assert words == ["blockhead"], disguised
     for token, words in (("plain-words", ["plain", "words"]), ("loser,blockhead", ["loser", "blockhead"]), ("слово,дело", ["слово", "дело"])):
         assert toxicity.plain_words(token, characters) == words
+
+
+def test_toxicity_takes_linear_time():
+    characters = toxicity.CharacterModel(np.zeros(toxicity.CONTEXT * toxicity.CLASSES))
+    characters.logs
+    begin = time.monotonic()
+    for line in ("name:" + "_" * 100_000 + "john", "a" + "!" * 100_000 + "b", "abc" * 50_000 + "1", "a_" * 20_000 + "bc", "$" * 100_000 + "x", ".-" * 50_000 + "x"):
+        for token in toxicity.tokens(line, characters):
+            toxicity.plain_words(token, characters)
+    assert time.monotonic() - begin < 10
+    assert [toxicity.without_edges(t) for t in ("(word)!", "$$$word$$$", "$word@@", "!!!", "$$$$", "_a_")] == ["word", "word", "$word@@", "", "$", "_a_"]
+
+
+def test_restored_text_is_the_best_of_all_paths():
+    rng = random.Random(9)
+    counts = np.array([rng.randrange(50) for _ in range(toxicity.CONTEXT * toxicity.CLASSES)])
+    characters = toxicity.CharacterModel(counts)
+
+    def value(pieces) -> float:
+        context, total = 0, 0.0
+        for piece, cost in (*pieces, (" ", 0.0)):
+            total -= cost
+            for letter in piece:
+                place = context * toxicity.CLASSES + (ord(letter) - 96 if letter != " " else 0)
+                total, context = total + characters.logs[place], place % toxicity.CONTEXT
+        return total
+
+    for _ in range(60):
+        text = "".join(rng.choices("abc@10.$", k=rng.randint(1, 6)))
+        paths = list(itertools.product(*toxicity._lattice(text)))
+        best = max(map(value, paths))
+        assert any("".join(p for p, _ in path) == characters.restore(text) and value(path) > best - 1e-9 for path in paths), text
+
+
+def test_pages_of_any_shape(spark):
+    begin = time.monotonic()
+    deep = "".join(f"<div>a{i} " for i in range(10_000)) + "</div>end" * 10_000
+    assert page_text.page_text(deep).split() == [f"a{i}" for i in range(10_000)] + ["end"] * 10_000
+    assert page_text.page_text("<p>x</p>" + "<a " * 300_000).startswith("x <a")
+    assert page_text.page_text("<p>x</p>y<!-- not shown") == "x y"
+    pages = spark.createDataFrame([(1, "http://a.test/", deep, "w", "m")], "page_id long, url string, html string, wrapper string, main_text string")
+    assert page_text.extract_text(pages).first()["wrapper"] == "w"
+    assert time.monotonic() - begin < 60
+
+
+def test_shared_lines_of_long_pages_with_a_moving_box():
+    def page(i: int, size: int) -> str:
+        box = "<div><p>Top stories</p><p>Weather</p></div>"
+        body = "".join(f"<p>{i} {n}</p>" for n in range(size)) + "<p>Shared line</p>" + "".join(f"<p>{n} {i}</p>" for n in range(size))
+        return box + body if i % 4 == 0 else body + box
+
+    wrapper = None
+    for i in range(20):
+        slot = page_text.Slot.of_page(page_text.parse(page(i, 150)))
+        wrapper = page_text.merge(wrapper, slot) if wrapper else slot
+    assert not any("Shared line" in page_text.page_text(page(i, 150), wrapper) for i in range(20))
