@@ -115,8 +115,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, size: int =
     Equal texts count once, with the label that most of their rows have.
     """
     known = labels.filter(F.col(target).isNotNull() & ~held_out()).groupBy("doc_id").agg(F.max(target).alias("target"))
-    texts = docs.select("doc_id", "text").join(known, "doc_id")
-    chosen = texts.groupBy(F.xxhash64("text").alias("key")).agg(F.avg("target").alias("share"), F.min("doc_id").alias("doc_id"))
+    # Only hashes of the texts meet the labels; whole texts are fetched for the few that are chosen.
+    texts = docs.select("doc_id", F.xxhash64("text").alias("key")).join(known, "doc_id")
+    chosen = texts.groupBy("key").agg(F.avg("target").alias("share"), F.min("doc_id").alias("doc_id"))
     picked = chosen.orderBy("key").limit(size).select("doc_id", F.round("share").cast("int").alias("target"))
     return picked.join(docs.select("doc_id", "text"), "doc_id").dropDuplicates(["doc_id"]).select("text", "target")
 
