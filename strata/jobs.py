@@ -12,12 +12,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, analytics, gold, models, pipeline, quality, reports, silver
+from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, analytics, customers, gold, models, pipeline, quality, reports, silver
 from strata.sources import feeds
 from strata.streaming import sales_stream
 from strata.sources.storage import TableStore
-from strata.sources.bronze import good_rows
+from strata.sources.bronze import good_rows, reject_reason
 from strata.session import new_work_dir, shared_dir
 from strata.sources.tables import read_source, read_table
 
@@ -56,6 +57,13 @@ class Warehouse:
     def sales(self) -> DataFrame:
         return self._memo("sales", lambda: silver.silver_sales(self.bronze("crm_sales_details"), self.load_ts))
 
+    @property
+    def sales_with_raw_due(self) -> DataFrame:
+        """Cleansed sales lines with the due date that the bronze load has for them (``_raw_due``)."""
+        raw = self.bronze("crm_sales_details")
+        due = F.when(reject_reason(raw).isNull(), F.col("sls_due_dt")).alias("_raw_due")
+        return silver.clean_sales_columns(raw, due, F.lit(True).alias("_cleansed"))
+
     @property
     def demographics(self) -> DataFrame:
         return self._memo(
@@ -263,7 +271,30 @@ def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quality_report(quality.all_checks(Warehouse(spark, source_dir)))
+    """The report, stored as a table in the shared folder and read from there."""
+    w = Warehouse(spark, source_dir)
+    return w._stored("quality_report", quality.quality_report(w))
+
+
+def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.price_outliers(Warehouse(spark, source_dir).sales)
+
+
+# Single customers
+
+
+def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.duplicate_customers(Warehouse(spark, source_dir).dim_customers)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return customers.customer_lifetime_value(w.sales, w.customers, as_of)
+
+
+def recommend_products(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return customers.recommend_products(w.sales, w.customers, w.products, as_of)
 
 
 # Analyses and profiles
@@ -346,8 +377,9 @@ def ingest_location_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.ingest_location_feed(read_table(spark, source_dir, "feed_lines"))
 
 
-def validate_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pipeline.quarantine_feeds(read_table(spark, source_dir, "feed_lines"), new_work_dir(spark, "quarantine"))
+def validate_feeds(spark: SparkSession, source_dir: str, max_rejected: int | None = None) -> DataFrame:
+    """The rejected feed lines, stored in a quarantine table; more than ``max_rejected`` are an error."""
+    return pipeline.quarantine_feeds(read_table(spark, source_dir, "feed_lines"), new_work_dir(spark, "quarantine"), max_rejected)
 
 
 # Layer loads.  Each call loads into a fresh warehouse folder under the shared folder.

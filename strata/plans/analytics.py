@@ -1,8 +1,8 @@
 """Sales analyses over the silver and gold tables.
 
-Aggregations run with partial aggregation before their shuffle.  Windows run either per
-customer or product, or over already-aggregated rows (one per month, year or cohort
-cell), never over raw lines in a single partition.
+Aggregations run with partial aggregation before their shuffle.  Windows run over
+already-aggregated rows (one per month, year or cohort cell); neighbours within a customer or
+product come from ``with_neighbours``, which spreads large ones over tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from strata.operators.itemsets import frequent_itemsets, frequent_itemsets_by_co
 from strata.operators.joins import skew_aware_join
 from strata.operators.profile import mapping_crosswalk, max_length, preview, value_domain
 from strata.operators.sketches import approx_distinct_per_group, approx_quantiles_per_group, heavy_hitters
+from strata.operators.windows import with_neighbours
 from strata.plans.gold import gold_ctes
 from strata.plans.silver import silver_ctes
 from strata.sources.bronze import text_columns
@@ -61,15 +62,11 @@ def customer_order_gaps(sales: DataFrame) -> DataFrame:
         .agg(F.min("sls_order_dt").alias("order_date"))
         .where(F.col("order_date").isNotNull())
     )
-    w = Window.partitionBy("sls_cust_id").orderBy("order_date", "sls_ord_num")
-    prev = F.lag("order_date").over(w)
-    return orders.select(
-        "sls_cust_id",
-        "sls_ord_num",
-        "order_date",
-        prev.alias("previous_order_date"),
-        F.datediff(F.col("order_date"), prev).alias("gap_days"),
-    )
+    order = [F.col("order_date").asc(), F.col("sls_ord_num").asc()]
+    # A customer has no more orders than lines, and lines are cheaper to count.
+    lines = sales.where(F.col("sls_cust_id").isNotNull())
+    paired = with_neighbours(orders, ["sls_cust_id"], order, previous={"previous_order_date": "order_date"}, sized_by=lines)
+    return paired.withColumn("gap_days", F.datediff("order_date", "previous_order_date"))
 
 
 def shipping_lead_times(sales: DataFrame) -> DataFrame:
@@ -107,20 +104,18 @@ def sales_at_version(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_cost_history(products: DataFrame) -> DataFrame:
     """Each product version with the previous version's cost and the change."""
-    w = Window.partitionBy("cat_id", "prd_key").orderBy(
-        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(), F.col("prd_cost").asc_nulls_last()
-    )
-    prev = F.lag("prd_cost").over(w)
-    return products.select(
+    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(), F.col("prd_cost").asc_nulls_last()]
+    versions = with_neighbours(products, ["cat_id", "prd_key"], order, previous={"previous_cost": "prd_cost"}, number="version_no")
+    return versions.select(
         "cat_id",
         "prd_key",
         "prd_id",
         "prd_start_dt",
         "prd_end_dt",
         "prd_cost",
-        prev.alias("previous_cost"),
-        (F.col("prd_cost") - prev).alias("cost_change"),
-        F.row_number().over(w).cast("int").alias("version_no"),
+        "previous_cost",
+        (F.col("prd_cost") - F.col("previous_cost")).alias("cost_change"),
+        "version_no",
     )
 
 

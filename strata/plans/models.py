@@ -183,16 +183,20 @@ def monthly_demand_forecast(sales: DataFrame, products: DataFrame, horizon: int
 
     Sales dated after ``as_of`` are typing errors and move nothing.  Sales without a
     category are forecast as category NULL.  Per category: a least-squares linear trend
-    over the whole history (closed form from grouped sums), times a calendar-month seasonal factor (mean ratio
-    of actual to trend in that calendar month, 1 when unseen)."""
+    from its first month on (closed form from grouped sums; months without sales count as
+    zero), times a calendar-month seasonal factor (mean ratio of actual to trend in that
+    calendar month, 1 when unseen)."""
     demand = monthly_demand(sales.where(F.col("sls_order_dt") <= F.lit(as_of)), products)
     last_month = demand.agg(F.max("month")).first()[0]
     if last_month is None:
         return sales.sparkSession.createDataFrame(
             [], "category string, month date, units_forecast double, revenue_forecast double"
         )
-    t = F.months_between("month", F.lit(last_month)).cast("int")
-    recent = demand.withColumn("t", t)
+    # A month without sales is one with a demand of zero, not an unknown one.
+    months = F.sequence(F.min("month"), F.lit(last_month), F.expr("interval 1 month"))
+    spans = demand.groupBy("category").agg(months.alias("months")).select("category", F.explode("months").alias("month"))
+    filled = _join_nullable(spans, demand, ["category", "month"], "left").fillna(0.0, ["units", "revenue"])
+    recent = filled.withColumn("t", F.months_between("month", F.lit(last_month)).cast("int"))
     fits = []
     for measure in ("units", "revenue"):
         y = F.col(measure)

@@ -199,6 +199,12 @@ class StoredLayers:
     def loaded(self, table: str) -> DataFrame:
         return _of_run(self.store, "bronze", table, self.run_id)
 
+    @property
+    def sales_with_raw_due(self) -> DataFrame:
+        """Cleansed sales lines, followed by the due dates of the loaded ones (``_raw_due``)."""
+        raw = self.loaded("crm_sales_details").select(F.col("sls_due_dt").alias("_raw_due"), F.lit(False).alias("_cleansed"))
+        return self.sales.withColumn("_cleansed", F.lit(True)).unionByName(raw, allowMissingColumns=True)
+
     def __getattr__(self, name: str) -> DataFrame:
         silver_names = {
             "customers": "crm_cust_info",
@@ -217,7 +223,7 @@ class StoredLayers:
 
 def run_quality(spark: SparkSession, store: TableStore, run_id: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Run the check suite on the stored layers and store the report."""
-    report = quality.quality_report(quality.all_checks(StoredLayers(store, as_of, run_id)))
+    report = quality.quality_report(StoredLayers(store, as_of, run_id))
     path = f"{store.root}/quality/quality_report/{run_id}"
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -7,12 +7,13 @@ comparison with NULL is not a violation unless the rule names NULL.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import differs_from_stripped, match_key, repaired_amount, repaired_price
-from strata.operators.joins import missing_keys
+from strata.operators.joins import missing_keys, skew_aware_join
 from strata.operators.profile import duplicate_keys
 from strata.plans import DEFAULT_AS_OF
 from strata.plans.gold import gold_ctes
@@ -34,6 +35,42 @@ EARLIEST_BIRTH_DATE = date(1924, 1, 1)
 RAW_DUE_DATE_BOUNDS = (19000101, 20500101)
 
 
+# The rules on single rows: true for an offending row.
+
+
+def ordered_too_late() -> Column:
+    o = F.col("sls_order_dt")
+    return F.coalesce(o > F.col("sls_ship_dt"), F.lit(False)) | F.coalesce(o > F.col("sls_due_dt"), F.lit(False))
+
+
+def no_due_date(due: Column, bounds: tuple[int, int] = RAW_DUE_DATE_BOUNDS) -> Column:
+    return (due <= 0) | (F.length(due.cast("string")) != 8) | (due > bounds[1]) | (due < bounds[0])
+
+
+def amount_does_not_add_up() -> Column:
+    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    return (
+        s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
+        | (s.cast("long") != q.cast("long") * p.cast("long"))
+    )
+
+
+def unlikely_birth_date(as_of: date = DEFAULT_AS_OF, earliest: date = EARLIEST_BIRTH_DATE) -> Column:
+    return (F.col("bdate") < F.lit(earliest)) | (F.col("bdate") > F.lit(as_of))
+
+
+def no_cost() -> Column:
+    return F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)
+
+
+def ends_before_start() -> Column:
+    return F.col("prd_end_dt") < F.col("prd_start_dt")
+
+
+def unlinked() -> Column:
+    return F.col("product_key").isNull() | F.col("customer_key").isNull()
+
+
 def check_customer_ids(customers: DataFrame) -> DataFrame:
     """Customer ids that are NULL or repeated, with their row counts."""
     return duplicate_keys(customers, ["cst_id"], flag_nulls=True)
@@ -94,7 +131,7 @@ def check_whitespace(customers: DataFrame, products: DataFrame, bronze_categorie
 
 def check_product_cost(products: DataFrame) -> DataFrame:
     """Cleansed product versions with NULL or negative cost; zero passes."""
-    return products.where(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)).select("prd_id", "prd_key", "prd_cost")
+    return products.where(no_cost()).select("prd_id", "prd_key", "prd_cost")
 
 
 def check_product_dates(bronze_products: DataFrame, silver_products: DataFrame) -> DataFrame:
@@ -102,46 +139,37 @@ def check_product_dates(bronze_products: DataFrame, silver_products: DataFrame)
     cols = ["prd_id", "prd_key", "prd_start_dt", "prd_end_dt"]
 
     def bad(df, layer):
-        return df.where(F.col("prd_end_dt") < F.col("prd_start_dt")).select(F.lit(layer).alias("layer"), *cols)
+        return df.where(ends_before_start()).select(F.lit(layer).alias("layer"), *cols)
 
     return bad(bronze_products, "bronze").unionByName(bad(silver_products, "silver"))
 
 
 def check_sales_dates(sales: DataFrame) -> DataFrame:
     """Cleansed sales lines ordered after their ship or due date."""
-    o = F.col("sls_order_dt")
-    bad = F.coalesce(o > F.col("sls_ship_dt"), F.lit(False)) | F.coalesce(o > F.col("sls_due_dt"), F.lit(False))
-    return sales.where(bad).select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt")
+    return sales.where(ordered_too_late()).select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt")
 
 
 def check_raw_due_dates(bronze_sales: DataFrame, bounds: tuple[int, int] = RAW_DUE_DATE_BOUNDS) -> DataFrame:
     """Raw due dates not positive, not eight digits or out of bounds (0 shown as NULL).
     Impossible calendar days are not this check's concern."""
-    d = F.col("sls_due_dt")
-    bad = (d <= 0) | (F.length(d.cast("string")) != 8) | (d > bounds[1]) | (d < bounds[0])
-    return bronze_sales.where(bad).select("sls_ord_num", "sls_prd_key", F.nullif(d, F.lit(0)).alias("sls_due_dt"))
+    due = F.nullif("sls_due_dt", F.lit(0)).alias("sls_due_dt")
+    return bronze_sales.where(no_due_date(F.col("sls_due_dt"), bounds)).select("sls_ord_num", "sls_prd_key", due)
 
 
 def check_sales_amounts(sales: DataFrame) -> DataFrame:
     """Distinct (amount, quantity, price) triples that do not reconcile or are missing
     or not positive.  The product is computed in 64 bits."""
-    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    bad = (
-        s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
-        | (s.cast("long") != q.cast("long") * p.cast("long"))
-    )
-    return sales.where(bad).select("sls_sales", "sls_quantity", "sls_price").distinct()
+    return sales.where(amount_does_not_add_up()).select("sls_sales", "sls_quantity", "sls_price").distinct()
 
 
 def check_birth_dates(demographics: DataFrame, as_of: date = DEFAULT_AS_OF, earliest: date = EARLIEST_BIRTH_DATE) -> DataFrame:
     """Distinct birth dates before ``earliest`` or after ``as_of``."""
-    b = F.col("bdate")
-    return demographics.where((b < F.lit(earliest)) | (b > F.lit(as_of))).select("bdate").distinct()
+    return demographics.where(unlikely_birth_date(as_of, earliest)).select("bdate").distinct()
 
 
 def check_star_integrity(fact: DataFrame) -> DataFrame:
     """Fact rows missing the product or the customer dimension."""
-    return fact.where(F.col("product_key").isNull() | F.col("customer_key").isNull()).select(
+    return fact.where(unlinked()).select(
         "order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity", "price"
     )
 
@@ -206,6 +234,31 @@ def duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
+def price_outliers(sales: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Cleansed sales lines with a unit price over ``factor`` times the product's usual one, or under that part of it.
+
+    The usual price is the exact median of the product's positive prices.  Lines are counted
+    per product and price first, so a best-seller costs as many rows as it has prices."""
+    prices = sales.where("sls_prd_key IS NOT NULL AND sls_price > 0").groupBy(match_key("sls_prd_key").alias("_product"), "sls_price")
+    usual = prices.agg(F.count(F.lit(1)).alias("lines")).groupBy("_product").agg(F.percentile("sls_price", 0.5, F.col("lines")).alias("usual_price"))
+    joined = skew_aware_join(sales.where("sls_price IS NOT NULL"), usual, match_key("sls_prd_key"), "_product", "inner")
+    far = (F.col("sls_price") > factor * F.col("usual_price")) | (F.col("sls_price") < F.col("usual_price") / factor)
+    return joined.where(far).select(
+        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_quantity", "sls_price", "usual_price"
+    )
+
+
+PRICE_OUTLIERS_SQL = "WITH " + silver_ctes() + """,
+usual AS (
+    SELECT upper(rtrim(sls_prd_key, ' ')) AS product, median(sls_price) AS usual_price
+    FROM silver_sales WHERE sls_price > 0 GROUP BY ALL
+)
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_quantity, sls_price, usual_price
+FROM silver_sales JOIN usual ON upper(rtrim(sls_prd_key, ' ')) = product
+WHERE sls_price > 2 * usual_price OR sls_price < usual_price / 2
+"""
+
+
 CHECK_NAMES = (
     "check_customer_ids",
     "check_product_ids",
@@ -223,36 +276,59 @@ CHECK_NAMES = (
 )
 
 
-def all_checks(w) -> dict[str, DataFrame]:
-    """The suite of silver and gold checks over one warehouse ``w`` (any object with the
-    layer attributes of ``strata.jobs.Warehouse``), keyed by check name."""
-    return {
-        "check_customer_ids": check_customer_ids(w.loaded("crm_cust_info")),
-        "check_product_ids": check_product_ids(w.loaded("crm_prd_info")),
-        "check_gold_keys": check_gold_keys(w.dim_customers, w.dim_products),
-        "check_lookup_duplicates": check_lookup_duplicates(w.demographics, w.locations, w.categories, w.products),
-        "check_whitespace": check_whitespace(w.customers, w.products, w.loaded("erp_px_cat_g1v2")),
-        "check_product_cost": check_product_cost(w.products),
-        "check_product_dates": check_product_dates(w.loaded("crm_prd_info"), w.products),
-        "check_sales_dates": check_sales_dates(w.sales),
-        "check_raw_due_dates": check_raw_due_dates(w.loaded("crm_sales_details")),
-        "check_sales_amounts": check_sales_amounts(w.sales),
-        "check_birth_dates": check_birth_dates(w.demographics, w.as_of),
-        "check_star_integrity": check_star_integrity(w.fact_sales),
-        "orphan_product_categories": orphan_product_categories(w.products, w.categories),
-    }
-
-
-def quality_report(checks: dict[str, DataFrame]) -> DataFrame:
-    """One row per check: ``(check_name, violations, passed)``.
-
-    The per-check counts are unioned into one plan, so the suite runs as one Spark job
-    and each count is a partial-then-final aggregate."""
-    counts = None
-    for name, df in checks.items():
-        one = df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
-        counts = one if counts is None else counts.unionByName(one)
-    return counts.withColumn("passed", F.col("violations") == 0)
+def quality_report(w) -> DataFrame:
+    """How many rows each check finds, and whether it passed: ``(check_name, violations, passed)``.
+
+    ``w`` is any object with the layer attributes of ``strata.jobs.Warehouse``.  The rules on
+    single rows of a table are counted together in one aggregate, so every table is read once
+    for them, and all repeated keys are counted in one more."""
+    spaced = lambda *columns: sum(F.count_distinct(F.when(differs_from_stripped(c), F.col(c))) for c in columns)
+    known = w.categories.select(match_key("id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
+    products = w.products.join(known, match_key("cat_id") == F.col("_known"), "left")
+    cleansed, triple = F.col("_cleansed"), F.struct("sls_sales", "sls_quantity", "sls_price")
+    rules = [
+        (w.sales_with_raw_due, {
+            "check_sales_dates": F.count_if(cleansed & ordered_too_late()),
+            "check_raw_due_dates": F.count_if(no_due_date(F.col("_raw_due"))),
+            "check_sales_amounts": F.count_distinct(F.when(cleansed & amount_does_not_add_up(), triple)),
+        }),
+        (products, {
+            "check_product_cost": F.count_if(no_cost()),
+            "check_product_dates": F.count_if(ends_before_start()),
+            "check_whitespace": spaced("prd_nm"),
+            "orphan_product_categories": F.count_if(F.col("cat_id").isNotNull() & F.col("_known").isNull()),
+        }),
+        (w.loaded("crm_prd_info"), {"check_product_dates": F.count_if(ends_before_start())}),
+        (w.customers, {"check_whitespace": spaced("cst_key", "cst_marital_status")}),
+        (w.loaded("erp_px_cat_g1v2"), {"check_whitespace": spaced("cat", "subcat", "maintenance")}),
+        (w.demographics, {"check_birth_dates": F.count_distinct(F.when(unlikely_birth_date(w.as_of), F.col("bdate")))}),
+        (w.fact_sales, {"check_star_integrity": F.count_if(unlinked())}),
+    ]
+    keys = [
+        ("check_customer_ids", w.loaded("crm_cust_info"), F.col("cst_id")),
+        ("check_product_ids", w.loaded("crm_prd_info"), F.col("prd_id")),
+        ("check_gold_keys", w.dim_customers, F.col("customer_key")),
+        ("check_gold_keys", w.dim_products, F.col("product_key")),
+        ("check_lookup_duplicates", w.demographics, match_key("cid")),
+        ("check_lookup_duplicates", w.locations, match_key("cid")),
+        ("check_lookup_duplicates", w.categories, match_key("id")),
+        ("check_lookup_duplicates", w.products.where(F.col("prd_end_dt").isNull()), match_key("prd_key")),
+    ]
+    # Checks of ids also report the rows without any.
+    listed = [
+        df.select(F.lit(name).alias("check_name"), F.lit(i).alias("source"), key.cast("string").alias("key"))
+        for i, (name, df, key) in enumerate(keys)
+    ]
+    groups = reduce(DataFrame.unionByName, listed).groupBy("check_name", "source", "key").agg(F.count(F.lit(1)).alias("n"))
+    missing = F.col("key").isNull() & F.col("check_name").isin("check_customer_ids", "check_product_ids")
+    repeated = groups.groupBy("check_name").agg(F.count_if(missing | (F.col("key").isNotNull() & (F.col("n") > 1))).alias("violations"))
+    counts = [repeated, w.categories.sparkSession.createDataFrame([(name, 0) for name in CHECK_NAMES], "check_name string, violations bigint")]
+    for df, found in rules:
+        wide = df.agg(*(count.cast("long").alias(name) for name, count in found.items()))
+        rows = F.array(*(F.struct(F.lit(name).alias("check_name"), F.col(name).alias("violations")) for name in found))
+        counts.append(wide.select(F.inline(rows)))
+    total = reduce(DataFrame.unionByName, counts).groupBy("check_name").agg(F.sum("violations").alias("violations"))
+    return total.withColumn("passed", F.col("violations") == 0)
 
 
 # Independent statements of the checks in DuckDB SQL.  "Bronze" means the source rows

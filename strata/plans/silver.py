@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import (
@@ -85,8 +85,10 @@ def silver_products(crm_prd_info: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS
     return stamp_load_time(out, load_ts)
 
 
-def clean_sales_columns(crm_sales_details: DataFrame) -> DataFrame:
-    """Sales lines with parsed dates and repaired amount and price, without a timestamp."""
+def clean_sales_columns(crm_sales_details: DataFrame, *more: Column) -> DataFrame:
+    """Sales lines with parsed dates and repaired amount and price, without a timestamp.
+
+    ``more`` columns are worked out from the raw line."""
     return crm_sales_details.select(
         "sls_ord_num",
         "sls_prd_key",
@@ -97,6 +99,7 @@ def clean_sales_columns(crm_sales_details: DataFrame) -> DataFrame:
         repaired_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         "sls_quantity",
         repaired_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
+        *more,
     )
 
 

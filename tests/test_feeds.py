@@ -97,7 +97,7 @@ FILES = {
         "a,b,c,d,e,f,g\r\n7,AC-BR-X1, Rack,12,R ,2020-01-01,\r\n8,AC-BR-X2,\"Bell,99999999999,M,2020-01-01,\r\n",
         "a,b,c,d,e,f,g\r\n\r\n9,AC-BR-X3,Ägir,-3,,2020-02-30,\r\n7,AC-BR-X1, Rack,12,R ,2020-01-01,\r\n10,AC-BR-X4,Lamp\r\n",
     ],
-    "erp_loc_a101": ["cid,cntry\r\nCU-1,\r\n,\r\nCU-2," + "x" * 51 + "\r\nCU-3,a,b\r\n"],
+    "erp_loc_a101": ["cid,cntry\r\nCU-1,\r\n,\r\nCU-2," + "x" * 51 + "\r\nCU-3,a,b\r\n  \r\n"],
 }
 
 
@@ -124,7 +124,7 @@ def test_source_files_load_by_position(spark, tmp_path, joined):
         assert got["crm_sales_details", "sls_price"] == (9, 0, 0, None, None)
         rejects = spark.read.parquet(*(f"{store.root}/bronze_rejects/{t}/{run}" for t in FILES)).collect()
         assert sorted((r.reason, r.line[:12]) for r in rejects) == [
-            ("field_count", "10,AC-BR-X4,"), ("field_count", "CU-3,a,b"), ("type", "8,AC-BR-X2,\""), ("type", "9,AC-BR-X3,Ä"), ("width", "CU-2,xxxxxxx"),
+            ("field_count", "  "), ("field_count", "10,AC-BR-X4,"), ("field_count", "CU-3,a,b"), ("type", "8,AC-BR-X2,\""), ("type", "9,AC-BR-X3,Ä"), ("width", "CU-2,xxxxxxx"),
         ]
     assert sorted(store.audit().groupBy("table_name", "status").count().collect()) == [(t, "succeeded", 2) for t in sorted(SOURCE_TABLES)]
 

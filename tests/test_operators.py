@@ -5,12 +5,13 @@ from __future__ import annotations
 import itertools
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators.itemsets import frequent_itemsets_by_count
 from strata.operators.joins import hot_keys, skew_aware_join
-from strata.operators.windows import asc_nulls_last, surrogate_key
+from strata.operators.windows import asc_nulls_last, close_validity, store_order, surrogate_key, with_neighbours
 
 
 def test_surrogate_key_is_gap_free_and_ordered(spark):
@@ -92,3 +93,29 @@ def test_surrogate_keys_with_columns_outside_the_order(spark):
     keyed = surrogate_key(df, asc_nulls_last(["x"]), "k")
     stats = keyed.agg(F.count_distinct("k"), F.min("k"), F.max("k"), F.count_distinct("payload")).first()
     assert tuple(stats) == (200000, 1, 200000, 200000)
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Keep partitions apart that Spark would join for being small."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_neighbours_across_partitions_equal_a_window(spark, small_partitions):
+    # One group holds most rows; others are small, missing or alone in a partition.
+    group = F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 11 == 0, None).otherwise((F.col("id") % 40).cast("string"))
+    day = F.when(F.col("id") % 13 > 0, F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") * 7919 % 1000).cast("int")))
+    df = spark.range(0, 6000).select(group.alias("g"), day.alias("d"), F.col("id").alias("v")).repartition(4)
+    order = [F.col("d").asc_nulls_first(), F.col("v").asc()]
+    assert store_order(df, [F.col("g"), *order]).where("g = 'hot'").select("_part").distinct().count() > 2
+    w = Window.partitionBy("g").orderBy(*order)
+    want = df.withColumns({"before": F.lag("v").over(w), "after": F.lead("d").over(w), "n": F.row_number().over(w)})
+    for large in (0, 10**6):
+        got = with_neighbours(df, ["g"], order, {"before": "v"}, {"after": "d"}, "n", large=large)
+        assert got.columns == want.columns
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    ranged = close_validity(df, "g", "d", "v", "until", large=0).collect()
+    assert Counter(map(tuple, ranged)) == Counter(map(tuple, df.withColumn("until", F.date_sub(F.lead("d").over(w), 1)).collect()))
+    assert with_neighbours(df.limit(0), ["g"], order, {"before": "v"}, large=-1).count() == 0

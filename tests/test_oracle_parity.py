@@ -39,6 +39,7 @@ PAIRS = {
     "sales_repair_diff": quality.SALES_REPAIR_DIFF_SQL,
     "duplicate_sales_lines": quality.DUPLICATE_SALES_LINES_SQL,
     "quality_report": quality.QUALITY_REPORT_SQL,
+    "price_outliers": quality.PRICE_OUTLIERS_SQL,
     "report_customers": reports.REPORT_CUSTOMERS_SQL,
     "report_products": reports.REPORT_PRODUCTS_SQL,
     "report_sales_monthly": reports.REPORT_SALES_MONTHLY_SQL,

@@ -109,3 +109,13 @@ def test_bronze_counts_add_up(spark, sf_small):
     assert len(out) == 6
     for r in out:
         assert r["rows_read"] == r["rows_loaded"] + r["rows_rejected"]
+
+
+def test_store_finds_the_latest_load_of_each_run(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for run, size in (("a", 1), ("b", 2), ("a", 3)):
+        store.write("silver", "t", spark.range(size), run)
+    for opened in (store, TableStore(spark, str(tmp_path))):
+        assert [opened.read("silver", "t", run).count() for run in (None, "a", "b")] == [3, 3, 2]
+        assert opened.location("silver", "t", "c") is None and opened.location("gold", "t") is None
+    assert store.audit().count() == 3

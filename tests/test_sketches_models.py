@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from strata import jobs
 from strata.functions import match_key
+from strata.plans import models
 
 
 def test_distinct_customer_estimates(spark, sf_medium):
@@ -61,3 +62,13 @@ def test_segments_and_forecast_shapes(spark, sf_small):
     per_cat = fc.groupBy("category").count().collect()
     assert per_cat and all(r["count"] == 6 for r in per_cat)
     assert fc.where("units_forecast < 0 OR revenue_forecast < 0").count() == 0
+
+
+def test_forecast_counts_months_without_sales_as_zero(spark):
+    # A product that sells ten units each December, and nothing else; made up for the test.
+    sales = spark.createDataFrame(
+        [("P1", f"{year}-12-05", 10, 100) for year in range(2019, 2025)], "sls_prd_key string, day string, sls_quantity int, sls_sales int"
+    ).withColumn("sls_order_dt", F.to_date("day"))
+    products = spark.createDataFrame([("P1", "Lights")], "product_number string, category string")
+    forecast = models.monthly_demand_forecast(sales, products, horizon=12).orderBy("month").collect()
+    assert [round(r["units_forecast"], 6) for r in forecast[:11]] == [0] * 11 and 5 < forecast[11]["units_forecast"] < 20
