@@ -57,7 +57,13 @@ class _Portion:
 
         First comes the empty phrase with the number of all words.
         """
-        ids, words = np.concatenate(self.texts), pa.array(list(self.numbers), pa.binary())
+        # Words are numbered in their own order, so all counts come out in prefix order.  Neighbours
+        # then begin alike, which halves what compression leaves of them.
+        words = pa.array(list(self.numbers), pa.binary())
+        order = pc.sort_indices(words[1:]).to_numpy().astype(np.int64) + 1
+        rank = np.zeros(len(words), np.int64)
+        rank[order] = np.arange(1, len(words))
+        ids, words = rank[np.concatenate(self.texts)], words.take(pa.array(np.concatenate((np.zeros(1, np.int64), order))))
         uses = np.bincount(ids, minlength=len(words))
         yield pa.array([b""], pa.binary()), uses[1:].sum(keepdims=True)
         yield words[1:], uses[1:]
