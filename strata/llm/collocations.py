@@ -57,8 +57,8 @@ class _Portion:
 
         First comes the empty phrase with the number of all words.
         """
-        # Words are numbered in their own order, so all counts come out in prefix order.  Neighbours
-        # then begin alike, which halves what compression leaves of them.
+        # Words are numbered in their own order, so all counts come out in prefix order, and
+        # neighbours, which begin alike, compress better on their way to other tasks.
         words = pa.array(list(self.numbers), pa.binary())
         order = pc.sort_indices(words[1:]).to_numpy().astype(np.int64) + 1
         rank = np.zeros(len(words), np.int64)
