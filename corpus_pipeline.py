@@ -39,7 +39,9 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their token ``ids``, and whether those decode to the text (``exact``)."""
+    """The documents with their token ``ids``, and whether those decode to the text (``exact``).
+
+    Columns that had these names are replaced."""
     ranks = byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
     coded = docs.withColumn("ids", byte_bpe.round_trip(spark, "text", ranks))
     exact = F.col("ids.decoded") == F.coalesce("text", F.lit("")).cast("binary")
