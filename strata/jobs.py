@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, analytics, customers, gold, models, pipeline, quality, reports, silver
+from strata.plans import DEFAULT_AS_OF, DEFAULT_LOAD_TS, analytics, customers, gold, models, pipeline, quality, reports, sales_reviews, silver
 from strata.sources import feeds
 from strata.streaming import sales_stream
 from strata.sources.storage import TableStore
@@ -176,6 +176,21 @@ def report_sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_sales_monthly(Warehouse(spark, source_dir).fact_sales)
 
 
+def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return sales_reviews.sales_reconciliation(w.bronze("crm_sales_details"), w.fact_sales)
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return sales_reviews.revenue_change_drivers(w.fact_sales, w.dim_products)
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return sales_reviews.sales_cube(w.fact_sales, w.dim_customers, w.dim_products)
+
+
 # Quality checks
 
 
@@ -287,6 +302,11 @@ def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.duplicate_customers(Warehouse(spark, source_dir).dim_customers)
 
 
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return customers.customer_master(w.dim_customers, customers.duplicate_customers(w.dim_customers), w.sales)
+
+
 def customer_lifetime_value(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     w = Warehouse(spark, source_dir)
     return customers.customer_lifetime_value(w.sales, w.customers, as_of)

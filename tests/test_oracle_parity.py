@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from strata import jobs
-from strata.plans import analytics, gold, quality, reports, silver
+from strata.plans import analytics, gold, quality, reports, sales_reviews, silver
 from tests.oracle import assert_same
 
 PAIRS = {
@@ -45,6 +45,9 @@ PAIRS = {
     "report_sales_monthly": reports.REPORT_SALES_MONTHLY_SQL,
     "revenue_by_category_line": reports.REVENUE_BY_CATEGORY_LINE_SQL,
     "top_products_per_category": reports.TOP_PRODUCTS_PER_CATEGORY_SQL,
+    "sales_reconciliation": sales_reviews.SALES_RECONCILIATION_SQL,
+    "revenue_change_drivers": sales_reviews.REVENUE_CHANGE_DRIVERS_SQL,
+    "sales_cube": sales_reviews.SALES_CUBE_SQL,
     "order_summary": analytics.ORDER_SUMMARY_SQL,
     "customer_order_gaps": analytics.CUSTOMER_ORDER_GAPS_SQL,
     "shipping_lead_times": analytics.SHIPPING_LEAD_TIMES_SQL,
@@ -83,6 +86,9 @@ ODD_CASES = [
     "order_summary",
     "sales_at_version",
     "product_pairs_bought_together",
+    "sales_reconciliation",
+    "revenue_change_drivers",
+    "sales_cube",
 ]
 
 
