@@ -461,6 +461,17 @@ def upsert_customer_drop(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.upsert_customer_drop(spark, store, read_table(spark, source_dir, "feed_lines"), run_id)
 
 
+def apply_feed_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the stored tables that the drop changes or needs, then apply it."""
+    store, w, run_id = _fresh_store(spark), Warehouse(spark, source_dir), _run_id(spark, source_dir)
+    silver_tables = {"crm_cust_info": w.customers, "erp_cust_az12": w.demographics, "erp_loc_a101": w.locations, "crm_sales_details": w.sales}
+    for table, rows in silver_tables.items():
+        store.write("silver", table, rows, run_id)
+    for table, rows in {"dim_customers": w.dim_customers, "dim_products": w.dim_products}.items():
+        store.write("gold", table, rows, run_id)
+    return pipeline.apply_feed_drop(spark, store, read_table(spark, source_dir, "feed_lines"), run_id)
+
+
 # Approximate aggregates
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions import match_key
 from strata.operators.cleanse import current_rows, prefer_source
 from strata.operators.joins import hot_keys, skew_aware_join
-from strata.operators.windows import asc_nulls_last, surrogate_key
+from strata.operators.windows import asc_nulls_last, surrogate_key, with_neighbours
 from strata.plans.silver import silver_ctes
 
 DIM_CUSTOMER_COLUMNS = [
@@ -45,15 +45,22 @@ DIM_PRODUCT_COLUMNS = [
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """CRM customers with ERP birth date, gender and country, numbered 1..N.
 
+    Keys follow customer id, then the other columns ascending with NULL last.
+    """
+    return surrogate_key(customer_rows(customers, demographics, locations), asc_nulls_last(DIM_CUSTOMER_COLUMNS), "customer_key")
+
+
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The rows of the customer dimension, without keys.
+
     ERP rows match on the customer number, case-insensitively and ignoring trailing
-    spaces.  The CRM gender wins unless it is unknown.  Keys follow customer id, then the
-    other columns ascending with NULL last.
+    spaces.  The CRM gender wins unless it is unknown.
     """
     demo = demographics.select(match_key("cid").alias("_demo_key"), "bdate", "gen")
     loc = locations.select(match_key("cid").alias("_loc_key"), "cntry")
     key = match_key("cst_key")
     joined = customers.join(demo, key == F.col("_demo_key"), "left").join(loc, key == F.col("_loc_key"), "left")
-    rows = joined.select(
+    return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("firstname"),
@@ -64,7 +71,22 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("bdate").alias("birth_date"),
         F.col("cst_create_date").alias("create_date"),
     )
-    return surrogate_key(rows, asc_nulls_last(DIM_CUSTOMER_COLUMNS), "customer_key")
+
+
+def keep_customer_keys(rows: DataFrame, old: DataFrame) -> DataFrame:
+    """Number changed ``rows`` of the customer dimension so that known customers keep their keys.
+
+    Within a customer id, rows take the keys of the ``old`` dimension's rows in order.  Rows left
+    over are numbered on from the highest old key; keys left over are not used again.
+    """
+    order = asc_nulls_last(DIM_CUSTOMER_COLUMNS)
+    place = lambda df: with_neighbours(df, ["customer_id"], order, number="_place")
+    before = place(old).select("customer_id", "_place", F.col("customer_key").alias("_old_key"))
+    matched = place(rows).join(before, ["customer_id", "_place"], "left").checkpoint()
+    kept = matched.where("_old_key IS NOT NULL").select(F.col("_old_key").alias("customer_key"), *DIM_CUSTOMER_COLUMNS)
+    highest = old.agg(F.max("customer_key")).first()[0] or 0
+    added = surrogate_key(matched.where("_old_key IS NULL").select(*DIM_CUSTOMER_COLUMNS), order, "customer_key")
+    return kept.unionByName(added.withColumn("customer_key", F.col("customer_key") + highest))
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:

@@ -309,3 +309,39 @@ def upsert_customer_drop(
     merged = silver.merge_customer_drop(store.read("silver", "crm_cust_info"), accepted, load_ts)
     store.write("silver", "crm_cust_info", merged, run_id + "-drop")
     return store.read("silver", "crm_cust_info")
+
+
+def apply_feed_drop(
+    spark: SparkSession, store: TableStore, feed_lines: DataFrame, run_id: str, load_ts: datetime = DEFAULT_LOAD_TS,
+    merge_ts: datetime = DEFAULT_MERGE_TS,
+) -> DataFrame:
+    """Carry a customer and location feed drop through the stored silver tables into gold.
+
+    Known customers keep their surrogate keys and new ones are numbered on, so what others have
+    stored under a key stays right.  The sales fact is rebuilt with them, which links the sales of
+    customers that the drop adds; both gold tables become current at once.  Rejected lines are
+    quarantined.  After a stop, apply the drop again under another ``run_id``: the merges change
+    nothing that they have done before.
+
+    Returns the new customer dimension with ``is_new`` and ``sales_lines`` of each row.
+    """
+    old = store.read("gold", "dim_customers")
+    customers = upsert_customer_drop(spark, store, feed_lines, run_id, load_ts)
+    locations = merge_location_drop(spark, store, feed_lines, run_id, merge_ts)
+    rows = gold.customer_rows(customers, store.read("silver", "erp_cust_az12"), locations)
+    written = store.write_together(
+        "gold",
+        {
+            "dim_customers": lambda _: gold.keep_customer_keys(rows, old),
+            "fact_sales": lambda done: gold.fact_sales(
+                store.read("silver", "crm_sales_details"), store.read("gold", "dim_products"), done["dim_customers"]
+            ),
+        },
+        f"{run_id}-drop",
+    )
+    for layer, table in (("silver", "crm_cust_info"), ("silver", "erp_loc_a101"), *(("gold", name) for name in written)):
+        store.publish(layer, table)
+    lines = written["fact_sales"].groupBy("customer_key").agg(F.count(F.lit(1)).alias("sales_lines"))
+    known = old.select("customer_key", F.lit(False).alias("is_new"))
+    described = written["dim_customers"].join(known, "customer_key", "left").join(lines, "customer_key", "left")
+    return described.fillna(True, ["is_new"]).fillna(0, ["sales_lines"]).select("customer_key", *gold.DIM_CUSTOMER_COLUMNS, "is_new", "sales_lines")

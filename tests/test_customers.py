@@ -64,6 +64,38 @@ def test_duplicate_customers_equal_a_comparison_of_all_pairs(spark):
     assert 511 in want and want[511] == 500
 
 
+def test_customer_master_takes_the_newest_known_details(spark):
+    dimension = spark.createDataFrame(
+        [
+            (7, "Ana", "Li", None, "Single", "n/a", date(1980, 1, 1), date(2020, 1, 1)),
+            (9, "Anna", "", "France", "n/a", "Female", date(1980, 1, 1), date(2021, 1, 1)),
+            # The same customer with two locations: the smaller one counts.
+            (9, "Anna", "", "Austria", "n/a", "Female", date(1980, 1, 1), date(2021, 1, 1)),
+            (8, "Old", "Lim", "Italy", "Married", "Male", None, None),
+            (3, None, "n/a", None, "n/a", "n/a", None, None),
+        ],
+        "customer_id long, firstname string, lastname string, country string, marital_status string, gender string, birth_date date, create_date date",
+    )
+    groups = spark.createDataFrame([(7, 7, 3), (8, 7, 3), (9, 7, 3)], "customer_id long, group_id long, group_size long")
+    day = date(2024, 5, 1)
+    sales = spark.createDataFrame(
+        [(7, "SO1", 10, None), (9, "SO1", 5, day), (9, "SO1", 5, day), (8, None, 1, None), (8, "SO2", None, date(2023, 1, 1)), (99, "SO3", 4, day), (None, "SO4", 4, day)],
+        "sls_cust_id long, sls_ord_num string, sls_sales int, sls_order_dt date",
+    )
+    found = {r["person_id"]: tuple(r)[1:] for r in customers.customer_master(dimension, groups, sales).collect()}
+    assert found == {
+        7: ([7, 8, 9], "Anna", "Li", "Austria", "Single", "Female", date(1980, 1, 1), 2, 21, day),
+        3: ([3], None, None, None, None, None, None, 0, 0, None),
+    }
+
+
+def test_customer_master_holds_every_customer_once(spark, sf_small):
+    rows = jobs.customer_master(spark, sf_small).collect()
+    ids = [i for r in rows for i in r["customer_ids"]]
+    known = {r[0] for r in jobs.silver_customers(spark, sf_small).select("cst_id").collect()}
+    assert len(ids) == len(set(ids)) and set(ids) == known and all(r["person_id"] == r["customer_ids"][0] for r in rows)
+
+
 def _top(rows, value, n):
     return [r["cst_id"] for r in sorted(rows, key=value)[:n]]
 
