@@ -160,6 +160,12 @@ class Postings:
             found.append(np.stack([phrase, start, start + (local >= 0).sum(axis=1) - 1]))
         return tuple(np.concatenate(found, axis=1))
 
+    def _offset(self, at: np.ndarray, base: np.ndarray, centre: np.ndarray, edge: np.ndarray, within: int) -> np.ndarray:
+        """Words from ``centre`` to the occurrence at ``at``; over ``within`` if that is of another term or document."""
+        offset = self.keys[np.clip(at, 0, len(self.keys) - 1)] - base - centre
+        inside = (at >= 0) & (at < len(self.keys)) & (centre + offset >= self.starts[edge - 1]) & (centre + offset < self.starts[edge])
+        return np.where(inside, offset, within + 1)
+
     def near(self, phrases: Phrases, within: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Like ``exact``, but the terms may come in any order, each at most ``within`` words from the rarest."""
         found = [np.empty((3, 0), np.int64)]
@@ -168,14 +174,18 @@ class Postings:
             edge = np.searchsorted(self.starts, centre, side="right")
             first, last = centre.copy(), centre.copy()
             for step in range(1, order.shape[1]):
-                term = local[np.arange(len(centre)), order[:, step]]
-                base, top = term * self.span, len(self.keys) - 1
+                column = order[:, step]
+                term = local[np.arange(len(centre)), column]
+                base = term * self.span
+                # A word that the phrase repeats needs as many occurrences: the next nearest each time.
+                earlier = ((local == term[:, None]) & (np.arange(local.shape[1]) < column[:, None]) & (term >= 0)[:, None]).sum(axis=1)
                 above = np.searchsorted(self.keys, base + centre)
-                distance = np.full(len(centre), within + 1)
-                for at in (np.minimum(above, top), np.maximum(above - 1, 0)):
-                    offset = self.keys[at] - base - centre
-                    inside = (centre + offset >= self.starts[edge - 1]) & (centre + offset < self.starts[edge])
-                    distance = np.where(inside & (np.abs(offset) < np.abs(distance)), offset, distance)
+                below, distance = above - 1, np.full(len(centre), within + 1)
+                for turn in range(int(earlier.max(initial=0)) + 1):
+                    up, down = (self._offset(at, base, centre, edge, within) for at in (above, below))
+                    nearer = np.abs(down) < np.abs(up)
+                    distance = np.where(turn <= earlier, np.where(nearer, down, up), distance)
+                    above, below = above + ~nearer, below - nearer
                 keep = (term < 0) | (np.abs(distance) <= within)
                 distance = np.where(term < 0, 0, distance)
                 first, last = np.minimum(first, centre + distance), np.maximum(last, centre + distance)

@@ -82,6 +82,23 @@ def test_words_in_any_order_nearby(spark, tmp_path):
     assert [(r["first"], r["last"]) for r in found] == [([1], [6])]
 
 
+def test_nearby_words_equal_a_search_of_all_places(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [[rng.choice("abcde") for _ in range(rng.randrange(12))] for _ in range(60)] + [["cat"], ["cat", "x", "cat"]]
+    phrases = [["cat", "cat"], ["a", "a", "a"], ["a", "b", "a", "b"], ["e", "d", "c"], ["b"]]
+    index = decontaminate.build_index(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1), str(tmp_path / "index"))
+    items = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(phrases)], "item_id long, text string")
+    found = {(r["doc"], r["item"]) for r in decontaminate.find_phrases(index, items, within=2).collect()}
+    total = {w: sum(t.count(w) for t in texts) for w in "abcde"} | {"cat": 3}
+
+    def near(text: list[str], phrase: list[str]) -> bool:
+        rarest = min(phrase, key=lambda w: total[w])
+        around = [text[max(0, i - 2) : i + 3] for i, word in enumerate(text) if word == rarest]
+        return any(all(words.count(w) >= phrase.count(w) for w in phrase) for words in around)
+
+    assert found == {(d, i) for d, t in enumerate(texts) for i, p in enumerate(phrases) if near(t, p)}
+
+
 def test_embedding_groups_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(60, 16))
