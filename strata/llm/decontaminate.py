@@ -8,16 +8,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.rows import store_numbered
+from strata.llm.token_counts import open_file_system
 from strata.session import new_work_dir
 
-# Bytes of text whose words one index part covers, and bytes of phrases searched at a time.
+# Bytes of text whose words one index part covers, and bytes of benchmark words searched at a time.
 PART_BYTES = 4_000_000
 PHRASE_BYTES = 8_000_000
+# Index parts that a search holds open while it reads the benchmark.
+OPEN_PARTS = 4
 # Candidate positions that a search checks at once.
 CANDIDATES = 500_000
 # Stands for an item without an id.
@@ -25,6 +29,7 @@ NO_ITEM = -(1 << 63)
 
 _WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
 _INDEX = "part long, doc_ids binary, id_known binary, starts binary, terms binary, counts binary, positions binary"
+_PORTION = "terms binary, width int, phrases binary, owners binary, items binary"
 _FOUND = "part long, doc long, item long, first array<int>, last array<int>"
 
 
@@ -96,6 +101,22 @@ class Phrases:
     phrases: np.ndarray
     items: list[np.ndarray]
 
+    def row(self) -> dict:
+        """One row of a table of portions."""
+        return {
+            "terms": b" ".join(self.terms),
+            "width": self.phrases.shape[1],
+            "phrases": self.phrases.astype(np.int32).tobytes(),
+            "owners": np.array([len(i) for i in self.items], np.int64).tobytes(),
+            "items": np.concatenate([*self.items, np.empty(0, np.int64)]).astype(np.int64).tobytes(),
+        }
+
+    @classmethod
+    def of_row(cls, row: dict) -> Phrases:
+        bounds = np.cumsum(np.frombuffer(row["owners"], np.int64))[:-1]
+        phrases = np.frombuffer(row["phrases"], np.int32).reshape(-1, row["width"])
+        return cls(row["terms"].split(b" "), phrases, np.split(np.frombuffer(row["items"], np.int64), bounds))
+
 
 def make_phrases(items: list[tuple[int, list[bytes]]], window: int) -> Phrases:
     """All runs of ``window`` words of each item; an item of fewer words is one phrase."""
@@ -209,6 +230,42 @@ def _merged(doc: np.ndarray, item: np.ndarray, first: np.ndarray, last: np.ndarr
         yield int(doc[low]), int(item[low]), first[low:high][new], reach[end]
 
 
+def store_phrases(benchmark: DataFrame, window: int, path: str) -> list[str]:
+    """Write the phrases of ``benchmark`` (item_id, text) to ``path``, and list its files.
+
+    Tasks form the phrases; each row holds those of items with about ``PHRASE_BYTES`` of text.
+    """
+
+    def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            for known, item, text in zip(batch["known"], batch["item_id"], batch["text"]):
+                if words := words_of(text):
+                    held.append((int(item) if known else NO_ITEM, words))
+                    size += sum(map(len, words))
+                if size >= PHRASE_BYTES:
+                    yield pd.DataFrame([make_phrases(held, window).row()])
+                    held, size = [], 0
+        if held:
+            yield pd.DataFrame([make_phrases(held, window).row()])
+
+    spark, known = benchmark.sparkSession, F.col("item_id").isNotNull()
+    items = benchmark.select(known.alias("known"), F.coalesce("item_id", F.lit(0)).cast("long").alias("item_id"), "text")
+    # Few, full portions, however many files the benchmark comes in: each is searched in every part.
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    items.coalesce(total // PHRASE_BYTES + 1).mapInPandas(portions, _PORTION).write.parquet(path)
+    return sorted(spark.read.parquet(path).inputFiles())
+
+
+def _stored_portions(files: list[str]) -> Iterator[Phrases]:
+    for file in files:
+        system, name = open_file_system(file)
+        with system.open_input_file(name) as source:
+            table = pq.ParquetFile(source)
+            for batch in table.iter_batches(batch_size=1):
+                yield from map(Phrases.of_row, batch.to_pylist())
+
+
 def find_phrases(index: DataFrame, benchmark: DataFrame, window: int = 10, within: int | None = None) -> DataFrame:
     """Where phrases of ``benchmark`` (item_id, text) occur in the indexed documents.
 
@@ -216,46 +273,33 @@ def find_phrases(index: DataFrame, benchmark: DataFrame, window: int = 10, withi
     covered word positions as arrays ``first`` and ``last``.  Without ``within`` only exact
     phrases match; with it, all words of a phrase within that many words of its rarest one.
 
-    The benchmark is read in portions of at most ``PHRASE_BYTES``; each is sent to all
-    tasks and searched in every part, so memory is bounded whatever its size.  Items
-    without an id are numbered ``NO_ITEM``; items without words match nothing.
+    The phrases are stored in portions in the shared folder.  Each task opens a few parts of
+    the index and reads one portion after another, so memory is bounded whatever the
+    benchmark's size, and the index is read once.  Items without an id are numbered
+    ``NO_ITEM``; items without words match nothing.
     """
-    spark = index.sparkSession
-
-    def search(portion: list[tuple[int, list[bytes]]]) -> DataFrame:
-        shared = spark.sparkContext.broadcast(make_phrases(portion, window))
-
-        def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            phrases = shared.value
-            for batch in batches:
-                for row in batch.itertuples(index=False):
-                    part = Postings(row)
-                    phrase, first, last = part.exact(phrases) if within is None else part.near(phrases, within)
-                    owners = [phrases.items[p] for p in phrase]
-                    repeat = np.array([len(o) for o in owners], np.int64)
-                    first, last = np.repeat(first, repeat), np.repeat(last, repeat)
-                    doc = np.searchsorted(part.starts, first, side="right") - 1
-                    items = np.concatenate(owners) if owners else np.empty(0, np.int64)
-                    base = part.starts
-                    spans = [(row.part, d, i, a - base[d], b - base[d]) for d, i, a, b in _merged(doc, items, first, last)]
-                    if spans:
-                        yield pd.DataFrame(spans, columns=["part", "doc", "item", "first", "last"])
-
-        return index.select("part", "starts", "terms", "counts", "positions").mapInPandas(look_up, _FOUND)
-
-    results, portion, held = [], [], 0
-    for item in benchmark.select("item_id", "text").toLocalIterator():
-        words = words_of(item.text)
-        size = sum(map(len, words))
-        if portion and held + size > PHRASE_BYTES:
-            results.append(search(portion).checkpoint())
-            portion, held = [], 0
-        portion.append((NO_ITEM if item.item_id is None else item.item_id, words))
-        held += size
-    found = search(portion)
-    for other in results:
-        found = found.union(other)
-    return found
+    files = store_phrases(benchmark, window, new_work_dir(index.sparkSession, "phrases"))
+
+    def spans(number: int, part: Postings, phrases: Phrases) -> list[tuple]:
+        phrase, first, last = part.exact(phrases) if within is None else part.near(phrases, within)
+        owners = [phrases.items[p] for p in phrase]
+        repeat = np.array([len(o) for o in owners], np.int64)
+        first, last = np.repeat(first, repeat), np.repeat(last, repeat)
+        doc = np.searchsorted(part.starts, first, side="right") - 1
+        items = np.concatenate(owners) if owners else np.empty(0, np.int64)
+        base = part.starts
+        return [(number, d, i, a - base[d], b - base[d]) for d, i, a, b in _merged(doc, items, first, last)]
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for low in range(0, len(batch), OPEN_PARTS):
+                opened = [(row.part, Postings(row)) for row in batch.iloc[low : low + OPEN_PARTS].itertuples(index=False)]
+                for phrases in _stored_portions(files):
+                    for number, part in opened:
+                        if found := spans(number, part, phrases):
+                            yield pd.DataFrame(found, columns=["part", "doc", "item", "first", "last"])
+
+    return index.select("part", "starts", "terms", "counts", "positions").mapInPandas(look_up, _FOUND)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ SHARED = 5
 MOST_PIVOTS = 4096
 # Vectors of one inverted list that a task holds from each side.
 BLOCK = 2048
+# Lists of more blocks are divided by a second shared pivot.
+MOST_BLOCKS = 16
 
 
 def usable(vector: str = "embedding") -> F.Column:
@@ -71,11 +73,11 @@ def describe(vectors: DataFrame, pivots: np.ndarray, prefix: int = PREFIX) -> Da
     return vectors.withColumn("nearest", nearest("embedding"))
 
 
-def _link_block(left: pd.DataFrame, right: pd.DataFrame, same: bool, pivot: int, shared: int, threshold: float):
+def _link_block(left: pd.DataFrame, right: pd.DataFrame, same: bool, pivot: int, below: int, shared: int, threshold: float):
     """Link counts and groups among the vectors of two blocks of one inverted list.
 
-    A pair is dealt with only in the list of the lowest pivot that it shares, so that no
-    other list counts it again.
+    A pair is dealt with only where it shares ``below`` pivots lower than ``pivot``: in the list
+    of its lowest shared pivot, or of its lowest two, so that no other list counts it again.
     """
     rows = left if same else pd.concat([left, right], ignore_index=True)
     names, coded = np.unique(np.array(rows["nearest"].tolist()), return_inverse=True)
@@ -88,7 +90,7 @@ def _link_block(left: pd.DataFrame, right: pd.DataFrame, same: bool, pivot: int,
     links, held = np.zeros(len(rows), np.int64), np.empty((2, 0), np.int64)
     for low in range(0, len(left), 512):
         top = slice(low, min(low + 512, len(left)))
-        candidate = (member[top] @ member[split:].T >= shared) & (lower[top] @ lower[split:].T == 0)
+        candidate = (member[top] @ member[split:].T >= shared) & (lower[top] @ lower[split:].T == below)
         linked = candidate & (units[top] @ units[split:].T >= threshold)
         if same:
             linked[np.arange(top.stop - low), np.arange(low, top.stop)] = False
@@ -114,8 +116,11 @@ def find_links(vectors: DataFrame, threshold: float = 0.98, prefix: int = PREFIX
     Pivots are drawn from a sample of four times their number, the vectors with the smallest
     hashes; all vectors are indexed.  Two prefixes with ``shared`` common
     pivots also share one among the ``prefix - shared + 1`` lowest-numbered of each, so only
-    those go into inverted lists.  Long lists are cut into blocks, and pairs of blocks are
-    spread over tasks; pairs of vectors are counted there and never written out.
+    those go into inverted lists.  As pivots are limited and vectors are not, lists grow; a
+    list of over ``MOST_BLOCKS`` blocks is divided into one for each second pivot, which a
+    candidate shares among the ``prefix - shared + 2`` lowest, so none is lost.  What is
+    still long is cut into blocks, and pairs of blocks are spread over tasks; pairs of
+    vectors are counted there and never written out.
     """
     size = vectors.count()
     wanted = min(MOST_PIVOTS, max(prefix, isqrt(size)))
@@ -126,10 +131,15 @@ def find_links(vectors: DataFrame, threshold: float = 0.98, prefix: int = PREFIX
     shared = min(shared, len(pivots))
     listed = min(prefix, len(pivots)) - shared + 1
 
-    postings = describe(vectors, pivots, prefix).withColumn("length", F.size("embedding")).withColumn(
-        "pivot", F.explode(F.slice(F.array_sort("nearest"), 1, listed))
-    )
-    lists = ["label", "length", "pivot"]
+    described = describe(vectors, pivots, prefix).withColumn("length", F.size("embedding")).checkpoint()
+    postings = described.withColumn("sorted", F.array_sort("nearest")).withColumn("pivot", F.explode(F.slice("sorted", 1, listed)))
+    first = ["label", "length", "pivot"]
+    long = postings.groupBy(first).agg(F.count("*").alias("rows")).filter(F.col("rows") > MOST_BLOCKS * BLOCK).select(*first, F.lit(True).alias("long"))
+    # Where only one pivot has to be shared, there is no second one to divide by.
+    second = F.filter(F.slice("sorted", 1, listed + 1), lambda p: p > F.col("pivot")) if shared > 1 else F.array(F.lit(-1))
+    postings = postings.join(long, first, "left").withColumn("second", F.explode(F.when(F.col("long"), second).otherwise(F.array(F.lit(-1)))))
+
+    lists = [*first, "second"]
     blocks = postings.groupBy(lists).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     spread = (
@@ -142,9 +152,10 @@ def find_links(vectors: DataFrame, threshold: float = 0.98, prefix: int = PREFIX
     )
 
     def link(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        low, high = key[-2:]
+        pivot, second, low, high = key[-4:]
         left, right = rows[rows["block"] == low], rows[rows["block"] == high]
-        return _link_block(left.reset_index(drop=True), right, low == high, key[2], shared, threshold)
+        below = int(second >= 0)
+        return _link_block(left.reset_index(drop=True), right, low == high, second if below else pivot, below, shared, threshold)
 
     return spread.groupBy(*lists, "low", "high").applyInPandas(link, "node long, links long, other long")
 

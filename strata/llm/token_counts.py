@@ -49,13 +49,15 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, width: str =
     spread = blocks.repartition(F.col("path"), F.col("low"))
     found = spread.mapInPandas(search, "path string, low long, ids long, ends array<long>").checkpoint()
 
+    # The scans see only numbers of each block; where its ends lie is joined back to them later.
     # Places are counted within a file first; ``reach`` is the last end so far.
-    earlier = Window.partitionBy("path").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
     last_end = F.when(F.size("ends") > 0, F.element_at("ends", -1))
-    in_file = found.select(
-        "path", "ends", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("docs"), F.last(last_end, True).over(earlier).alias("reach")
+    numbers = found.select("path", "low", "ids", F.size("ends").alias("docs"), last_end.alias("last_end"))
+    earlier = Window.partitionBy("path").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = numbers.select(
+        "path", "low", F.coalesce(F.sum("docs").over(earlier), F.lit(0)).alias("docs"), F.last("last_end", True).over(earlier).alias("reach")
     )
-    totals = found.groupBy("path").agg(F.sum("ids").alias("ids"), F.sum(F.size("ends")).alias("docs"), F.max(last_end).alias("reach"))
+    totals = numbers.groupBy("path").agg(F.sum("ids").alias("ids"), F.sum("docs").alias("docs"), F.max("last_end").alias("reach"))
     before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     placed = totals.withColumn("offset", F.coalesce(F.sum("ids").over(before), F.lit(0)))
     carried = placed.select(
@@ -64,10 +66,15 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, width: str =
         F.coalesce(F.sum("docs").over(before), F.lit(0)).alias("docs_before"),
         F.coalesce(F.last(F.col("offset") + F.col("reach"), True).over(before), F.lit(0)).alias("reach_before"),
     )
-    stitched = in_file.join(carried, "path").select(
+    scanned = in_file.join(carried, "path").select(
+        "path",
+        "low",
+        "offset",
         (F.col("docs_before") + F.col("docs")).alias("first"),
         F.coalesce(F.col("offset") + F.col("reach"), "reach_before").alias("begin"),
-        F.transform("ends", lambda end: end + F.col("offset")).alias("ends"),
+    )
+    stitched = found.select("path", "low", "ends").join(scanned, ["path", "low"]).select(
+        "first", "begin", F.transform("ends", lambda end: end + F.col("offset")).alias("ends")
     )
     begins = F.concat(F.array("begin"), F.slice("ends", 1, F.size("ends") - 1))
     closed = stitched.filter(F.size("ends") > 0).select("first", F.posexplode(F.arrays_zip(begins.alias("begin"), F.col("ends").alias("end"))))

@@ -54,7 +54,10 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_benchmark_copies_are_found_whole(spark, monkeypatch):
+@pytest.mark.parametrize("phrase_bytes", [8_000_000, 10])
+def test_benchmark_copies_are_found_whole(spark, monkeypatch, phrase_bytes):
+    """Also with a benchmark so large for its portions that each holds one item."""
+    monkeypatch.setattr(decontaminate, "PHRASE_BYTES", phrase_bytes)
     monkeypatch.setattr(decontaminate, "PHRASE_BYTES", 60)
     words = [f"w{i}" for i in range(40)]
     item, short = " ".join(words[:15]), "tiny item"
@@ -99,7 +102,11 @@ def test_nearby_words_equal_a_search_of_all_places(spark, tmp_path):
     assert found == {(d, i) for d, t in enumerate(texts) for i, p in enumerate(phrases) if near(t, p)}
 
 
-def test_embedding_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block, most_blocks", [(2048, 16), (8, 1)])
+def test_embedding_groups_equal_brute_force(spark, monkeypatch, block, most_blocks):
+    """Also with lists so short that nearly all are divided by a second pivot."""
+    monkeypatch.setattr(pivot_index, "BLOCK", block)
+    monkeypatch.setattr(pivot_index, "MOST_BLOCKS", most_blocks)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(60, 16))
     vectors = [(c + rng.normal(size=16) * 0.05 * rng.integers(0, 3)).tolist() for c in centres for _ in range(8)] + [centres[0].tolist()] * 5
@@ -113,3 +120,14 @@ def test_embedding_groups_equal_brute_force(spark):
     found = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in pivot_index.vector_groups(table).collect()}
     assert found == {i: (links[i], expected[i], i == expected[i]) for i in units} | {i: (0, i, True) for i, *_ in odd}
     assert pivot_index.vector_groups(table.limit(0)).count() == 0
+
+
+def test_hundred_pivots_lose_few_links(spark):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(2500, 32))
+    vectors = np.concatenate([base, *(base + rng.normal(size=base.shape) * rng.uniform(0.02, 0.2, (2500, 1)) for _ in range(3))])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.98).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = np.array([r["n_links"] for r in pivot_index.vector_groups(table).select("vec_id", "n_links").orderBy("vec_id").collect()])
+    assert expected.sum() > 3000 and (found <= expected).all() and found.sum() >= 0.97 * expected.sum()
