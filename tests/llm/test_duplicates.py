@@ -54,11 +54,10 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("phrase_bytes", [8_000_000, 10])
+@pytest.mark.parametrize("phrase_bytes", [8_000_000, 60])
 def test_benchmark_copies_are_found_whole(spark, monkeypatch, phrase_bytes):
     """Also with a benchmark so large for its portions that each holds one item."""
     monkeypatch.setattr(decontaminate, "PHRASE_BYTES", phrase_bytes)
-    monkeypatch.setattr(decontaminate, "PHRASE_BYTES", 60)
     words = [f"w{i}" for i in range(40)]
     item, short = " ".join(words[:15]), "tiny item"
     docs = [
