@@ -132,7 +132,10 @@ def find_links(vectors: DataFrame, threshold: float = 0.98, prefix: int = PREFIX
     listed = min(prefix, len(pivots)) - shared + 1
 
     described = describe(vectors, pivots, prefix).withColumn("length", F.size("embedding")).checkpoint()
-    postings = described.withColumn("sorted", F.array_sort("nearest")).withColumn("pivot", F.explode(F.slice("sorted", 1, listed)))
+    # Postings travel without their vectors until tasks compare them.
+    postings = described.select("node", "label", "length", F.array_sort("nearest").alias("sorted")).withColumn(
+        "pivot", F.explode(F.slice("sorted", 1, listed))
+    )
     first = ["label", "length", "pivot"]
     long = postings.groupBy(first).agg(F.count("*").alias("rows")).filter(F.col("rows") > MOST_BLOCKS * BLOCK).select(*first, F.lit(True).alias("long"))
     # Where only one pivot has to be shared, there is no second one to divide by.
@@ -148,6 +151,8 @@ def find_links(vectors: DataFrame, threshold: float = 0.98, prefix: int = PREFIX
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "with"))
         .withColumn("high", F.greatest("block", "with"))
+        .select("node", "pivot", "second", "low", "high", "block")
+        .join(described, "node")
         .select(*lists, "low", "high", "block", "node", "copies", "embedding", "nearest")
     )
 
