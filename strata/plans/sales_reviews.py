@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import combinations
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_start
 from strata.plans.gold import gold_ctes
 from strata.plans.silver import clean_sales_columns
-from strata.session import shared_dir
+from strata.session import new_work_dir, shared_dir
 
 CUBE_DIMENSIONS = ["year", "country", "gender", "marital_status", "category"]
 
@@ -107,38 +108,59 @@ def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     ``level`` names the dimensions that a row is about; the others are NULL in it.  A missing
     value is a value of its own.  Orders and customers count once per row of the result.
 
-    Only sums over all five dimensions are taken from the lines; the subtotals add up those.
-    Orders and customers can't be added up.  Their distinct combinations are brought together
-    by id, so that each task finds by itself in which rows of every level an id counts, and
-    just the numbers are shuffled again.
+    Lines are summed over all five dimensions once; the subtotals add up those few cells.
+    Orders and customers can't be added up.  Each cell has a code with some bits for every
+    dimension, so clearing bits leads to its subtotals.  Ids that occur in the same cells are
+    counted together, and each such set of cells finds by itself the rows in which it counts.
     """
-    shared_dir(fact.sparkSession)
-    lines = (
+    spark = fact.sparkSession
+    path = new_work_dir(spark, "cube-lines")
+    (
         fact.join(customers.select("customer_key", "customer_id", "country", "gender", "marital_status"), "customer_key", "left")
         .join(products.select("product_key", "category"), "product_key", "left")
         .select(F.year("order_date").alias("year"), *CUBE_DIMENSIONS[1:], "order_number", "customer_id", "quantity", "sales_amount")
-        .checkpoint()
+        .write.parquet(path)
+    )
+    lines = spark.read.parquet(path)
+    finest = lines.groupBy(*CUBE_DIMENSIONS).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("quantity").cast("long")).alias("quantity"), F.sum(F.col("sales_amount").cast("long")).alias("revenue")
     )
+    # Values are numbered from 1, as 0 stands for a dimension that a row is not about.
+    cells = finest.withColumns({f"_{d}": F.dense_rank().over(Window.orderBy(d)) for d in CUBE_DIMENSIONS}).checkpoint()
+    code, masks = F.lit(0).cast("long"), {}
+    used = 0
+    for d, values in zip(CUBE_DIMENSIONS, cells.agg(*(F.max(f"_{d}") for d in CUBE_DIMENSIONS)).first()):
+        bits = (values or 0).bit_length()
+        code = code + F.shiftleft(F.col(f"_{d}").cast("long"), used)
+        masks[d] = ((1 << bits) - 1) << used
+        used += bits
+    if used > 63:
+        raise ValueError("the dimensions have too many different values for a cube")
     subsets = [kept for size in range(len(CUBE_DIMENSIONS) + 1) for kept in combinations(CUBE_DIMENSIONS, size)]
+    mask = lambda kept: F.lit(sum(masks[d] for d in kept)).cast("long")
+    coded = cells.withColumn("code", code)
     types = dict(lines.dtypes)
     level = lambda kept: F.struct(
-        F.lit(",".join(kept)).alias("level"), *((F.col(d) if d in kept else F.lit(None).cast(types[d])).alias(d) for d in CUBE_DIMENSIONS)
+        F.col("code").bitwiseAND(mask(kept)).alias("row"),
+        F.lit(",".join(kept)).alias("level"),
+        *((F.col(d) if d in kept else F.lit(None).cast(types[d])).alias(d) for d in CUBE_DIMENSIONS),
     )
-    at_all_levels = F.inline(F.array(*map(level, subsets)))
-    key = ["level", *CUBE_DIMENSIONS]
+    key = ["row", "level", *CUBE_DIMENSIONS]
+    sums = coded.select("lines", "quantity", "revenue", F.inline(F.array(*map(level, subsets)))).groupBy(*key).agg(
+        *(F.sum(c).alias(c) for c in ("lines", "quantity", "revenue"))
+    )
+    names = coded.select("code", *(F.col(d).alias(f"_{d}") for d in CUBE_DIMENSIONS))
+    same_cell = reduce(and_, (F.col(d).eqNullSafe(F.col(f"_{d}")) for d in CUBE_DIMENSIONS))
 
     def different(column: str, name: str) -> DataFrame:
         """How many different ids each row of every level has."""
-        ids = lines.where(F.col(column).isNotNull()).select(column, *CUBE_DIMENSIONS).distinct().repartition(column)
-        return ids.select(column, at_all_levels).dropDuplicates([column, *key]).groupBy(*key).agg(F.count(F.lit(1)).alias(name))
+        ids = lines.where(F.col(column).isNotNull()).select(column, *CUBE_DIMENSIONS).join(F.broadcast(names), same_cell)
+        alike = ids.groupBy(column).agg(F.sort_array(F.collect_set("code")).alias("codes")).groupBy("codes").agg(F.count(F.lit(1)).alias("ids"))
+        rows = F.flatten(F.transform(F.array(*map(mask, subsets)), lambda m: F.transform("codes", lambda c: c.bitwiseAND(m))))
+        return alike.select("ids", F.explode(F.array_distinct(rows)).alias("row")).groupBy("row").agg(F.sum("ids").alias(name))
 
-    finest = lines.groupBy(*CUBE_DIMENSIONS).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(F.col("quantity").cast("long")).alias("quantity"), F.sum(F.col("sales_amount").cast("long")).alias("revenue")
-    )
-    parts = [finest.select("lines", "quantity", "revenue", at_all_levels), different("order_number", "orders"), different("customer_id", "customers")]
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("lines", "orders", "customers")]
-    return together.groupBy(*key).agg(*counts, F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
+    counted = sums.join(different("order_number", "orders"), "row", "left").join(different("customer_id", "customers"), "row", "left")
+    return counted.fillna(0, ["orders", "customers"]).select("level", *CUBE_DIMENSIONS, "lines", "orders", "customers", "quantity", "revenue")
 
 
 # Independent statements of the reviews in DuckDB SQL over the raw source tables.

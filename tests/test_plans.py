@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 from strata import jobs
+from strata.plans import sales_reviews
 
 
 def _plan(df) -> str:
@@ -25,3 +29,24 @@ def test_fact_and_reports_use_no_python_and_no_single_partition_over_lines(spark
         plan = _plan(getattr(jobs, name)(spark, sf_small))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "SinglePartition" not in plan, name
+
+
+def test_cube_finds_subtotals_of_ids_without_a_group_for_each_id_and_row(spark):
+    fact = spark.createDataFrame(
+        [("A", 1, 1, date(2024, 1, 1), 2, 10), ("A", 1, 2, date(2024, 1, 1), 1, 5), ("B", 1, None, None, None, None), (None, 2, 1, date(2023, 1, 1), 1, 5)],
+        "order_number string, customer_key long, product_key long, order_date date, quantity int, sales_amount int",
+    )
+    customers = spark.createDataFrame([(1, 11, "Spain", "n/a", "Single"), (2, 12, None, "n/a", "Single")], "customer_key long, customer_id long, country string, gender string, marital_status string")
+    products = spark.createDataFrame([(1, "Bikes"), (2, None)], "product_key long, category string")
+    cube = sales_reviews.sales_cube(fact, customers, products)
+    assert not re.search(r"keys=\[[^\]]*(order_number|customer_id)#[^\]]*level#", _plan(cube))
+    rows = {tuple(r)[:6]: tuple(r)[6:] for r in cube.where("level IN ('', 'category', 'year,country')").collect()}
+    nothing = (None,) * 5
+    assert rows == {
+        ("", *nothing): (4, 2, 2, 4, 20),
+        ("category", *nothing[1:], "Bikes"): (2, 1, 2, 3, 15),
+        ("category", *nothing): (2, 2, 1, 1, 5),
+        ("year,country", 2024, "Spain", *nothing[2:]): (2, 1, 1, 3, 15),
+        ("year,country", None, "Spain", *nothing[2:]): (1, 1, 1, None, None),
+        ("year,country", 2023, None, *nothing[2:]): (1, 0, 1, 1, 5),
+    }
