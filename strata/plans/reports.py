@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_start
+from strata.operators.distinct import sums_and_distinct_counts
 from strata.plans import DEFAULT_AS_OF
 from strata.plans.gold import gold_ctes
+from strata.session import stored
 
 
 def _sum64(c: str):
@@ -67,15 +69,12 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: date = DEFAUL
 def report_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per product with sales: orders, customers, quantity, revenue, margin at current
     cost and revenue rank within its category (1, 1, 3 on ties; NULL revenue last)."""
-    per_product = (
-        fact.where(F.col("product_key").isNotNull())
-        .groupBy("product_key")
-        .agg(
-            F.count_distinct("order_number").alias("orders"),
-            F.count_distinct("customer_key").alias("customers"),
-            _sum64("quantity").alias("quantity"),
-            _sum64("sales_amount").alias("revenue"),
-        )
+    per_product = sums_and_distinct_counts(
+        stored(fact.select("customer_key", "product_key", "order_number", "quantity", "sales_amount"), "report-lines"),
+        "product_key",
+        {"orders": "order_number", "customers": "customer_key"},
+        _sum64("quantity").alias("quantity"),
+        _sum64("sales_amount").alias("revenue"),
     )
     attrs = products.select("product_key", "product_number", "category", "cost")
     out = per_product.join(attrs, "product_key", "left")

@@ -50,3 +50,7 @@ def test_cube_finds_subtotals_of_ids_without_a_group_for_each_id_and_row(spark):
         ("year,country", None, "Spain", *nothing[2:]): (1, 1, 1, None, None),
         ("year,country", 2023, None, *nothing[2:]): (1, 0, 1, 1, 5),
     }
+
+
+def test_product_report_keeps_lines_once_for_its_distinct_counts(spark, sf_small):
+    assert "Expand" not in _plan(jobs.report_products(spark, sf_small))
