@@ -36,17 +36,14 @@ def revenue_by_category_line(fact: DataFrame, products: DataFrame) -> DataFrame:
 def report_customers(fact: DataFrame, customers: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Per customer with sales: orders, products, quantity, revenue, first and last
     order date, days since the last order and average order value."""
-    per_customer = (
-        fact.where(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
-        .agg(
-            F.count_distinct("order_number").alias("orders"),
-            F.count_distinct("product_key").alias("products"),
-            _sum64("quantity").alias("quantity"),
-            _sum64("sales_amount").alias("revenue"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    per_customer = sums_and_distinct_counts(
+        stored(fact.select("customer_key", "product_key", "order_number", "quantity", "sales_amount", "order_date"), "report-lines"),
+        "customer_key",
+        {"orders": "order_number", "products": "product_key"},
+        _sum64("quantity").alias("quantity"),
+        _sum64("sales_amount").alias("revenue"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
     # customer_key is unique in the dimension, so this join keeps one row per customer.
     attrs = customers.select("customer_key", "customer_number", "country")

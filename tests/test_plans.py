@@ -54,3 +54,7 @@ def test_cube_finds_subtotals_of_ids_without_a_group_for_each_id_and_row(spark):
 
 def test_product_report_keeps_lines_once_for_its_distinct_counts(spark, sf_small):
     assert "Expand" not in _plan(jobs.report_products(spark, sf_small))
+
+
+def test_customer_report_keeps_lines_once_for_its_distinct_counts(spark, sf_small):
+    assert "Expand" not in _plan(jobs.report_customers(spark, sf_small))
