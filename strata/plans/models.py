@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import match_key, month_start
+from strata.operators.distinct import sums_and_distinct_counts
 from strata.plans import DEFAULT_AS_OF
+from strata.session import stored
 
 SEGMENT_RULES = [
     ("champions", "r_score >= 4 AND f_score >= 4 AND m_score >= 4"),
@@ -89,11 +91,12 @@ def repeat_purchase_features(sales: DataFrame, customers: DataFrame, cutoff: dat
     after = dated.where(
         (F.col("sls_order_dt") >= F.lit(cutoff)) & (F.col("sls_order_dt") < F.lit(cutoff + timedelta(days=horizon_days)))
     )
-    behaviour = before.groupBy("sls_cust_id").agg(
-        F.count_distinct("sls_ord_num").alias("orders"),
+    behaviour = sums_and_distinct_counts(
+        before,
+        "sls_cust_id",
+        {"orders": "sls_ord_num", "products": match_key("sls_prd_key")},
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum(F.col("sls_sales").cast("double")), F.lit(0.0)).alias("revenue"),
-        F.count_distinct(match_key("sls_prd_key")).alias("products"),
         F.datediff(F.lit(cutoff), F.max("sls_order_dt")).alias("recency_days"),
         F.datediff(F.lit(cutoff), F.min("sls_order_dt")).alias("tenure_days"),
     )
@@ -131,9 +134,11 @@ def repeat_purchase_model(
     The model is trained on behaviour up to ``as_of - horizon_days`` (labels are the
     orders in the horizon after it) on 80% of customers; the other 20% (by a hash of
     the id) are held out and their AUC is reported in ``holdout_auc``.  Every customer
-    is then scored from behaviour up to ``as_of``."""
+    is then scored from behaviour up to ``as_of``.
+
+    Fitting reads the training rows many times, so they are stored once in the shared folder."""
     cutoff = as_of - timedelta(days=horizon_days)
-    train_rows = repeat_purchase_features(sales, customers, cutoff, horizon_days)
+    train_rows = stored(repeat_purchase_features(sales, customers, cutoff, horizon_days), "repeat-purchases")
     numeric = ["orders", "lines", "revenue", "products", "recency_days", "tenure_days", "age_years"]
     cats = ["gender", "marital_status", "country"]
     stages = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep") for c in cats]

@@ -6,7 +6,7 @@ import re
 from datetime import date
 
 from strata import jobs
-from strata.plans import sales_reviews
+from strata.plans import models, sales_reviews
 
 
 def _plan(df) -> str:
@@ -58,3 +58,10 @@ def test_product_report_keeps_lines_once_for_its_distinct_counts(spark, sf_small
 
 def test_customer_report_keeps_lines_once_for_its_distinct_counts(spark, sf_small):
     assert "Expand" not in _plan(jobs.report_customers(spark, sf_small))
+
+
+def test_repeat_purchase_model_fits_on_stored_rows(spark, sf_small, monkeypatch):
+    plans, fit = [], models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: plans.append(_plan(rows)) or fit(self, rows))
+    jobs.repeat_purchase_model(spark, sf_small)
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
