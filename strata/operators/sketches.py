@@ -6,20 +6,26 @@ fixed by the accuracy, not by the data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard error.  At 1% a 5% error is five standard errors out.
+# HyperLogLog relative standard error.  At 1% a 5% error is five standard errors out.
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_per_group(df: DataFrame, group: Column, value: Column, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Rows and estimated distinct non-NULL values per group: ``(group, lines, approx)``."""
+    """Rows and estimated distinct non-NULL values per group: ``(group, lines, approx)``.
+
+    The sketch of a group starts with a few bytes and grows with its values up to a fixed size,
+    so a task can meet very many small groups."""
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
     return df.groupBy(group.alias("group")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct(value, rsd).alias("approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, registers)).alias("approx"),
     )
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from strata import jobs
+from strata.operators.sketches import approx_distinct_per_group
 from strata.plans import models, sales_reviews
 
 
@@ -65,3 +68,11 @@ def test_repeat_purchase_model_fits_on_stored_rows(spark, sf_small, monkeypatch)
     monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: plans.append(_plan(rows)) or fit(self, rows))
     jobs.repeat_purchase_model(spark, sf_small)
     assert len(plans) == 1 and "Aggregate" not in plans[0]
+
+
+def test_distinct_estimates_hold_no_full_sketch_for_small_groups(spark):
+    rows = spark.range(3000).selectExpr("id % 1000 AS product", "id AS customer")
+    estimates = approx_distinct_per_group(rows, F.col("product"), F.col("customer"))
+    # Sketches of a fixed size stand in the rows of a plain hash aggregate.
+    assert "ObjectHashAggregate" in _plan(estimates)
+    assert {tuple(r)[1:] for r in estimates.collect()} == {(3, 3)}
