@@ -20,21 +20,29 @@ from strata.plans.gold import gold_ctes
 from strata.plans.silver import silver_ctes
 from strata.sources.bronze import text_columns
 
+# Sales lines that one task puts together into orders.
+LINES_PER_TASK = 1_000_000
+
 
 def _sum64(c: str):
     return F.sum(F.col(c).cast("long"))
 
 
 def order_summary(sales: DataFrame) -> DataFrame:
-    """One header row per order number."""
+    """One header row per order number.
+
+    Lines are first dealt to tasks by order, ``LINES_PER_TASK`` to each, so that a task needs no
+    more memory for more sales.  The sets of customers and products are those of one order."""
+    lines = sales.where(F.col("sls_ord_num").isNotNull())
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, lines.count() // LINES_PER_TASK + 1)
     return (
-        sales.where(F.col("sls_ord_num").isNotNull())
+        lines.repartition(tasks, "sls_ord_num")
         .groupBy("sls_ord_num")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("sls_cust_id").alias("customers"),
+            F.size(F.collect_set("sls_cust_id")).cast("long").alias("customers"),
             F.min("sls_cust_id").alias("_any_customer"),
-            F.count_distinct(match_key("sls_prd_key")).alias("products"),
+            F.size(F.collect_set(match_key("sls_prd_key"))).cast("long").alias("products"),
             _sum64("sls_quantity").alias("quantity"),
             _sum64("sls_sales").alias("amount"),
             F.min("sls_order_dt").alias("order_date"),
@@ -415,7 +423,12 @@ def approx_customers_per_product(sales: DataFrame) -> DataFrame:
 def approx_order_value_quantiles(sales: DataFrame, probabilities=(0.5, 0.9, 0.99)) -> DataFrame:
     """Order count and approximate median, 90th and 99th percentile of order value per
     order year, over orders with a date and an amount."""
-    orders = order_summary(sales).where(F.col("order_date").isNotNull() & F.col("amount").isNotNull())
+    orders = (
+        sales.where(F.col("sls_ord_num").isNotNull())
+        .groupBy("sls_ord_num")
+        .agg(F.min("sls_order_dt").alias("order_date"), _sum64("sls_sales").alias("amount"))
+        .where(F.col("order_date").isNotNull() & F.col("amount").isNotNull())
+    )
     q = approx_quantiles_per_group(orders, F.year("order_date"), F.col("amount"), list(probabilities))
     return q.select(
         F.col("group").cast("int").alias("year"),

@@ -76,3 +76,7 @@ def test_distinct_estimates_hold_no_full_sketch_for_small_groups(spark):
     # Sketches of a fixed size stand in the rows of a plain hash aggregate.
     assert "ObjectHashAggregate" in _plan(estimates)
     assert {tuple(r)[1:] for r in estimates.collect()} == {(3, 3)}
+
+
+def test_order_summary_keeps_lines_once_for_its_distinct_counts(spark, sf_small):
+    assert "Expand" not in _plan(jobs.order_summary(spark, sf_small))
