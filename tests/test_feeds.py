@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import pipeline
 from strata.sources import feeds
@@ -129,6 +130,15 @@ def test_source_files_load_by_position(spark, tmp_path, joined):
     assert sorted(store.audit().groupBy("table_name", "status").count().collect()) == [(t, "succeeded", 2) for t in sorted(SOURCE_TABLES)]
 
 
+def test_file_lines_have_their_fields_as_columns(spark, tmp_path):
+    (tmp_path / "erp_loc_a101.csv").write_text(FILES["erp_loc_a101"][0], newline="")
+    lines = feeds.read_feed_files(spark, str(tmp_path), "erp_loc_a101")
+    assert sorted(tuple(r) for r in lines.where("_whole").select("line", F.coalesce("_0", F.lit("")), F.coalesce("_1", F.lit(""))).collect()) == [
+        (",", "", ""), ("CU-1,", "CU-1", ""), ("CU-2," + "x" * 51, "CU-2", "x" * 51)
+    ]
+    assert sorted(r.line for r in lines.where("NOT _whole").collect()) == ["  ", "CU-3,a,b"]
+
+
 def test_published_tables_have_their_declared_types(spark, sf_small, tmp_path):
     found = pipeline.publish_layers(spark, sf_small, TableStore(spark, str(tmp_path)), "run").collect()
     assert len(found) == 101
