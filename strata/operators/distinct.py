@@ -1,4 +1,4 @@
-"""Counts of different values beside sums, per group."""
+"""Counts of different values beside sums, per group, and rows that are repeated."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import col_of
+from strata.session import stored
 
 
 def sums_and_distinct_counts(df: DataFrame, group: str, different: dict[str, Column | str], *sums: Column) -> DataFrame:
@@ -26,3 +27,15 @@ def sums_and_distinct_counts(df: DataFrame, group: str, different: dict[str, Col
     # Only one row of a group has its sums.
     summed = [F.max(c).alias(c) for c in parts[0].columns if c != group]
     return together.groupBy(group).agg(*summed, *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in different))
+
+
+def repeated_rows(df: DataFrame, copies: str) -> DataFrame:
+    """Each different row of ``df`` that occurs more than once, NULLs being equal, and how often (``copies``).
+
+    Grouping whole rows would hold nearly all of them in hash tables.  So hashes of the rows are
+    counted first, and only rows whose hash is repeated are compared as they are.
+    """
+    coded = df.withColumn("_hash", F.xxhash64(*df.columns))
+    hashes = coded.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    alike = coded.join(stored(hashes.select("_hash"), "repeated-hashes"), "_hash", "left_semi")
+    return alike.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies)).where(F.col(copies) > 1)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from strata.operators.distinct import repeated_rows
 from strata.operators.itemsets import frequent_itemsets_by_count
 from strata.operators.joins import hot_keys, skew_aware_join
 from strata.operators.windows import asc_nulls_last, close_validity, store_order, surrogate_key, with_neighbours
@@ -119,3 +120,9 @@ def test_neighbours_across_partitions_equal_a_window(spark, small_partitions):
     ranged = close_validity(df, "g", "d", "v", "until", large=0).collect()
     assert Counter(map(tuple, ranged)) == Counter(map(tuple, df.withColumn("until", F.date_sub(F.lead("d").over(w), 1)).collect()))
     assert with_neighbours(df.limit(0), ["g"], order, {"before": "v"}, large=-1).count() == 0
+
+
+def test_repeated_rows_are_counted_whole(spark):
+    rows = [(1, "a"), (1, "a"), (None, "a"), (None, "a"), (None, "a"), (1, None), (1, "a "), (2, "b"), (None, None), (None, None)]
+    got = repeated_rows(spark.createDataFrame(rows, "x int, y string"), "copies").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(((*row, n) for row, n in Counter(rows).items() if n > 1), key=str)
