@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_start
+from strata.operators.distinct import repeated_rows
 from strata.plans.gold import gold_ctes
 from strata.plans.silver import clean_sales_columns
 from strata.session import new_work_dir, shared_dir
@@ -25,18 +26,17 @@ def sales_reconciliation(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
     match several dimension rows, and ``unlinked_amount`` lacks a product or customer.  Undated
     lines count under a NULL month.
 
-    Equal source lines are folded into one row with their number before they are cleansed, so
-    a line repeated any number of times costs one row per task in the shuffle.
+    Only repeated lines are grouped; all others go straight into the sums of their month.
     """
     amount = F.col("sls_sales").cast("long")
-    lines = raw_sales.groupBy(*raw_sales.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    cleansed = clean_sales_columns(lines, "_copies", (F.col("_copies") * amount).alias("_source_amount"))
-    source = cleansed.select(
+    source = clean_sales_columns(raw_sales, amount.alias("source_amount")).select(
         month_start("sls_order_dt").alias("month"),
-        F.col("_copies").alias("source_lines"),
-        F.col("_source_amount").alias("source_amount"),
-        (F.col("_copies") * amount).alias("silver_amount"),
-        ((F.col("_copies") - 1) * amount).alias("repeated_amount"),
+        F.lit(1).cast("long").alias("source_lines"),
+        "source_amount",
+        amount.alias("silver_amount"),
+    )
+    repeated = clean_sales_columns(repeated_rows(raw_sales, "_copies"), "_copies").select(
+        month_start("sls_order_dt").alias("month"), ((F.col("_copies") - 1) * amount).alias("repeated_amount")
     )
     sold = F.col("sales_amount").cast("long")
     stored = fact.select(
@@ -45,8 +45,10 @@ def sales_reconciliation(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
         sold.alias("fact_amount"),
         F.when(F.col("product_key").isNull() | F.col("customer_key").isNull(), sold).alias("unlinked_amount"),
     )
-    sums = [c for c in source.columns + stored.columns if c != "month"]
-    monthly = source.unionByName(stored, allowMissingColumns=True).groupBy("month").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums))
+    parts = [source, repeated, stored]
+    sums = [c for part in parts for c in part.columns if c != "month"]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    monthly = together.groupBy("month").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums))
     return monthly.select(
         "month",
         *sums,

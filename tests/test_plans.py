@@ -80,3 +80,7 @@ def test_distinct_estimates_hold_no_full_sketch_for_small_groups(spark):
 
 def test_order_summary_keeps_lines_once_for_its_distinct_counts(spark, sf_small):
     assert "Expand" not in _plan(jobs.order_summary(spark, sf_small))
+
+
+def test_reconciliation_groups_only_lines_that_may_be_repeated(spark, sf_small):
+    assert "LeftSemi" in _plan(jobs.sales_reconciliation(spark, sf_small))
