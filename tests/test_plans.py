@@ -84,3 +84,8 @@ def test_order_summary_keeps_lines_once_for_its_distinct_counts(spark, sf_small)
 
 def test_reconciliation_groups_only_lines_that_may_be_repeated(spark, sf_small):
     assert "LeftSemi" in _plan(jobs.sales_reconciliation(spark, sf_small))
+
+
+def test_recommendations_are_ranked_where_they_are_made(spark, sf_small):
+    plan = _plan(jobs.recommend_products(spark, sf_small))
+    assert "Exchange hashpartitioning" not in plan[: plan.index("Generate explode")]
